@@ -19,12 +19,19 @@ from vitalwave.operators import recovery as recovery_ops
 from vitalwave.operators import segments as segment_ops
 from vitalwave.operators import stress as stress_ops
 from vitalwave.operators import usage
+from vitalwave.operators import sessions as session_ops
+from vitalwave.plans import ingest, reports
 from vitalwave.plans.inputs import StudyInputs
+from vitalwave.sinks import storage
+from vitalwave.sources import raw_files
 from vitalwave.schemas import INPUTS
+from vitalwave.session import fresh_shared_dir
 from vitalwave.sources.tables import table_path
 
 # Reports are produced as of the end of the study window.
 REPORT_AS_OF = "2025-03-31T00:00:00"
+# First day of the study window.
+STUDY_START = "2025-01-06T00:00:00"
 # The pilot wearer, present in every delivery of the study.
 PILOT_SUBJECT = "S000"
 
@@ -359,3 +366,79 @@ def expensive_queries(spark: SparkSession, root: str) -> DataFrame:
 def table_stats(spark: SparkSession, root: str) -> DataFrame:
     """Rows and size of the study's stored tables, read from their files."""
     return usage.table_stats(spark, {name: table_path(root, name) for name in INPUTS})
+
+
+# Raw files and ingest
+
+
+def _files(spark: SparkSession, root: str) -> DataFrame:
+    return _inputs(spark, root).table("sensor_files")
+
+
+def signal_headers(spark: SparkSession, root: str) -> DataFrame:
+    return raw_files.signal_headers(_files(spark, root))
+
+
+def apply_known_issues(spark: SparkSession, root: str) -> DataFrame:
+    s = _inputs(spark, root)
+    return session_ops.apply_known_issues(ingest.session_folders(s.table("sensor_files")), s.issues)
+
+
+def ingest_sensor_files(spark: SparkSession, root: str) -> DataFrame:
+    """Rows an ingest of the delivered files would append to the facts."""
+    s = _inputs(spark, root)
+    return ingest.ingest_sensor_files(s.table("sensor_files"), s.issues, s.measurements)
+
+
+def ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    s = _inputs(spark, root)
+    return ingest.ingest_report(s.table("sensor_files"), s.issues, s.measurements)
+
+
+def event_tags(spark: SparkSession, root: str) -> DataFrame:
+    return raw_files.event_tags(_files(spark, root))
+
+
+def headerless_signal(spark: SparkSession, root: str) -> DataFrame:
+    """Files with an unreadable header, timed from the start of the study."""
+    return raw_files.headerless_signal(_files(spark, root), default_start=STUDY_START)
+
+
+def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
+    s = _inputs(spark, root)
+    return raw_files.dataset_inventory(s.table("sensor_files"), s.issues)
+
+
+def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    s = _inputs(spark, root)
+    return raw_files.inventory_summary(raw_files.dataset_inventory(s.table("sensor_files"), s.issues))
+
+
+def scan_measurements(spark: SparkSession, root: str) -> DataFrame:
+    """The study window of the fact table."""
+    _inputs(spark, root)
+    return storage.scan_measurements(spark, table_path(root, "measurements"), since=STUDY_START)
+
+
+# Whole jobs that store their layers under the shared checkpoint folder
+
+
+def stress_profile_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.stress_profile_report(_inputs(spark, root), fresh_shared_dir(spark, "stress_profile_report"))
+
+
+def recovery_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recovery_report(_inputs(spark, root), fresh_shared_dir(spark, "recovery_report"))
+
+
+def segment_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.segment_report(_inputs(spark, root), fresh_shared_dir(spark, "segment_report"))
+
+
+def usage_report(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_shared_dir(spark, "usage_report")
+    return reports.usage_report(_sizes(spark, root), _jobs(spark, root), REPORT_AS_OF, out)
+
+
+def refresh_derived_tables(spark: SparkSession, root: str) -> DataFrame:
+    return reports.refresh_derived_tables(_inputs(spark, root), fresh_shared_dir(spark, "derived"))
