@@ -20,6 +20,7 @@ from vitalwave.operators import segments as segment_ops
 from vitalwave.operators import stress as stress_ops
 from vitalwave.operators import usage
 from vitalwave.operators import sessions as session_ops
+from vitalwave.operators import stages as stage_ops
 from vitalwave.plans import ingest, reports
 from vitalwave.plans.inputs import StudyInputs
 from vitalwave.sinks import storage
@@ -442,3 +443,22 @@ def usage_report(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_derived_tables(spark: SparkSession, root: str) -> DataFrame:
     return reports.refresh_derived_tables(_inputs(spark, root), fresh_shared_dir(spark, "derived"))
+
+
+# Protocol stages
+
+
+def _stages(s: StudyInputs) -> DataFrame:
+    # Stage bounds come from in-window samples, so a device clock stuck in
+    # 1970 cannot stretch a session over decades.
+    spans = session_ops.build_sessions(s.facts, s.issues)
+    return stage_ops.session_stages(s.table("button_tags"), spans, s.table("protocol_stages"))
+
+
+def session_stages(spark: SparkSession, root: str) -> DataFrame:
+    return _stages(_inputs(spark, root))
+
+
+def session_stage_metrics(spark: SparkSession, root: str) -> DataFrame:
+    s = _inputs(spark, root)
+    return stage_ops.session_stage_metrics(s.facts, _stages(s), s.subjects, s.baselines, s.stress)
