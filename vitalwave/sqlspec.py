@@ -15,7 +15,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _PACKAGE = Path(__file__).resolve().parent
-_FOLDERS = ["operators", "sources", "plans", "streaming"]
+_FOLDERS = ["operators", "sources", "sinks", "plans", "streaming"]
 
 
 def _files() -> dict[str, Path]:
