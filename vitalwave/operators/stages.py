@@ -114,17 +114,28 @@ def session_stage_metrics(
     bounded by one stage, not one session.
     """
     sig = F.col("signal_type")
-    staged = assign_stages(m.filter(sig.isin("HR", "EDA", "TEMP", "ACC_X", "ACC_Y", "ACC_Z")), stages)
+    v = F.col("value")
+    staged = assign_stages(
+        m.filter(sig.isin("HR", "EDA", "TEMP", "ACC_X", "ACC_Y", "ACC_Z")).select(
+            "session_id", "measurement_id", "measurement_timestamp", "signal_type", "value"
+        ),
+        stages,
+    )
 
-    hr = staged.filter(sig == "HR").groupBy(*STAGE_KEYS).agg(
-        F.avg("value").alias("avg_hr"),
-        F.max("value").alias("max_hr"),
-        F.min("value").alias("min_hr"),
-        F.stddev_samp("value").alias("hr_std"),
+    # One grouped aggregate for every plain per-stage statistic.
+    hr, eda, temp = (F.when(sig == s_, v) for s_ in ("HR", "EDA", "TEMP"))
+    plain = staged.groupBy(*STAGE_KEYS).agg(
+        F.avg(hr).alias("avg_hr"),
+        F.max(hr).alias("max_hr"),
+        F.min(hr).alias("min_hr"),
+        F.stddev_samp(hr).alias("hr_std"),
+        F.avg(eda).alias("avg_eda"),
+        F.max(eda).alias("max_eda"),
+        F.avg(temp).alias("avg_temp"),
     )
 
     in_stage = Window.partitionBy(*STAGE_KEYS).orderBy("measurement_timestamp", "measurement_id")
-    eda = staged.filter((sig == "EDA") & F.col("value").isNotNull()).select(
+    eda_rows = staged.filter((sig == "EDA") & v.isNotNull()).select(
         *STAGE_KEYS,
         "value",
         F.lag("value").over(in_stage).alias("_prev"),
@@ -132,9 +143,7 @@ def session_stage_metrics(
         F.unix_micros("measurement_timestamp").alias("_us"),
         F.lead(F.unix_micros("measurement_timestamp")).over(in_stage).alias("_next_us"),
     )
-    eda_g = eda.groupBy(*STAGE_KEYS).agg(
-        F.avg("value").alias("avg_eda"),
-        F.max("value").alias("max_eda"),
+    eda_shape = eda_rows.groupBy(*STAGE_KEYS).agg(
         F.count_if((F.col("value") > F.col("_prev")) & (F.col("value") > F.col("_next"))).alias("eda_peaks_count"),
         F.coalesce(
             F.sum((F.col("value") + F.col("_next")) / F.lit(2.0) * (F.col("_next_us") - F.col("_us")) / F.lit(1e6)),
@@ -142,12 +151,10 @@ def session_stage_metrics(
         ).alias("eda_auc"),
     )
 
-    temp = staged.filter(sig == "TEMP").groupBy(*STAGE_KEYS).agg(F.avg("value").alias("avg_temp"))
-
     acc = (
         staged.filter(sig.startswith("ACC"))
         .groupBy(*STAGE_KEYS, "measurement_timestamp")
-        .agg(*[F.max(F.when(sig == a, F.col("value"))).alias(a) for a in ("ACC_X", "ACC_Y", "ACC_Z")])
+        .agg(*[F.max(F.when(sig == a, v)).alias(a) for a in ("ACC_X", "ACC_Y", "ACC_Z")])
         .withColumn("_mag", F.sqrt(F.col("ACC_X") ** 2 + F.col("ACC_Y") ** 2 + F.col("ACC_Z") ** 2))
         .groupBy(*STAGE_KEYS)
         .agg(F.sum("_mag").alias("total_movement_magnitude"), F.avg("_mag").alias("avg_acceleration"))
@@ -171,7 +178,7 @@ def session_stage_metrics(
         baselines.select("subject_id", "baseline_temp"), "subject_id", "left"
     )
     j = base
-    for part in (hr, eda_g, temp, acc, hrv, st):
+    for part in (plain, eda_shape, acc, hrv, st):
         j = j.join(part, STAGE_KEYS, "left")
     zone = training_zone(safe_div(F.col("avg_hr"), (F.lit(220) - F.col("age")).cast("double")))
     return j.select(

@@ -455,10 +455,16 @@ def _stages(s: StudyInputs) -> DataFrame:
     return stage_ops.session_stages(s.table("button_tags"), spans, s.table("protocol_stages"))
 
 
+def _stored_stages(s: StudyInputs) -> DataFrame:
+    # The stage table is a few rows per session and feeds several branches;
+    # writing it once to the shared folder computes it once and cuts lineage.
+    return storage.materialize(_stages(s), path=fresh_shared_dir(s.spark, "session_stages"))
+
+
 def session_stages(spark: SparkSession, root: str) -> DataFrame:
     return _stages(_inputs(spark, root))
 
 
 def session_stage_metrics(spark: SparkSession, root: str) -> DataFrame:
     s = _inputs(spark, root)
-    return stage_ops.session_stage_metrics(s.facts, _stages(s), s.subjects, s.baselines, s.stress)
+    return stage_ops.session_stage_metrics(s.facts, _stored_stages(s), s.subjects, s.baselines, s.stress)
