@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from helpers import UTC, facts, ts
 from vitalwave import schemas
-from vitalwave.operators import insights, stages
+from vitalwave.operators import hrv, insights, stages
 from vitalwave.operators.zones import exercise_zones
 from vitalwave.operators.sessions import build_sessions
 from vitalwave.plans import ingest
@@ -184,3 +184,37 @@ def test_zone_stream_resumes_without_repeats(spark, scratch, data_dir):
     got = spark.read.parquet(out)
     assert got.count() == batch.count() > 0
     assert got.exceptAll(batch.select(*got.columns)).count() == 0
+
+
+def test_hrv_stream_places_late_beats_by_time(spark, scratch):
+    # Made-up beats: the second delivery holds beats older than the first one's.
+    def beats(seconds):
+        return facts(
+            spark,
+            [
+                ("S01", "S01_STRESS", (ts("2025-02-01 10:00:00") + dt.timedelta(seconds=x)).strftime("%Y-%m-%d %H:%M:%S"), "IBI", 0.8 + (x % 7) / 100, "STRESS")
+                for x in seconds
+            ],
+        )
+
+    early, late = beats(range(0, 120, 3)), beats(range(1, 120, 3))
+    inbox = f"{scratch}/inbox"
+    early.write.parquet(f"{inbox}/a")
+    stream = spark.readStream.schema(schemas.MEASUREMENTS).option("recursiveFileLookup", "true").parquet(inbox)
+    args = (f"{scratch}/beats", f"{scratch}/out", f"{scratch}/ck")
+    pipelines.start_hrv_stream(stream, *args).awaitTermination()
+    late.write.parquet(f"{inbox}/b")
+    pipelines.start_hrv_stream(stream, *args).awaitTermination()
+    got = pipelines.current_hrv(spark, f"{scratch}/out")
+    want = hrv.hrv_metrics(feature_rows(early.unionByName(late)))
+    assert got.count() == want.count() > 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_approximate_subject_count_is_close(spark, data_dir):
+    m = spark.read.schema(schemas.MEASUREMENTS).parquet(f"{data_dir}/sf0.1/measurements.parquet")
+    exact = insights.distinct_subjects(m).collect()[0].subjects
+    approx = insights.distinct_subjects(m, approx=True).collect()[0].subjects_approx
+    assert abs(approx - exact) <= 0.06 * exact
+    if exact < 100:
+        assert approx == exact

@@ -11,9 +11,9 @@ where it left off:
   updated minutes into its own batch folder (overwritten if the batch is
   replayed); the current table is the newest version of each minute.
 * HRV needs the previous beat in time order, and a late beat changes the
-  pairing of its neighbours. Each batch appends its kept beats to a beat
-  store and recomputes the sessions it touched from that store, writing a
-  new version of those sessions.
+  pairing of its neighbours. Each batch appends its beats to a beat store
+  bucketed by session and recomputes the sessions it touched from their
+  buckets only, writing a new version of those sessions.
 """
 
 from __future__ import annotations
@@ -89,25 +89,44 @@ def start_stress_stream(
     return writer.start()
 
 
+# Beats are stored in this many session buckets, so a micro-batch re-reads
+# only the buckets of the sessions it touched.
+BEAT_BUCKETS = 256
+
+
+def _bucket(session_id: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(session_id), F.lit(BEAT_BUCKETS)).cast("int")
+
+
 def start_hrv_stream(stream: DataFrame, beats_store: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Minute HRV kept current as beats arrive, late beats placed by time."""
     beats = (
         feature_rows(stream)
         .filter(F.col("signal_type") == F.lit("IBI"))
         .select("subject_id", "session_id", "session_type", "measurement_timestamp", "signal_type", "value")
+        .withColumn("_bucket", _bucket(F.col("session_id")))
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{beats_store}/batch={batch_id}")
-        touched = batch.select("subject_id", "session_id").distinct()
-        stored = spark.read.parquet(beats_store).drop("_batch", "batch")
-        session_beats = stored.join(touched, ["subject_id", "session_id"], "left_semi")
+        (
+            batch.withColumn("_batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .partitionBy("_bucket")
+            .parquet(f"{beats_store}/batch={batch_id}")
+        )
+        touched = batch.select("subject_id", "session_id", "_bucket").distinct()
+        # At most BEAT_BUCKETS small integers reach the driver.
+        buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
+        stored = spark.read.parquet(beats_store).filter(F.col("_bucket").isin(buckets)).drop("_batch", "batch")
+        session_beats = stored.join(touched.drop("_bucket"), ["subject_id", "session_id"], "left_semi")
         metrics = hrv_ops.hrv_metrics(session_beats)
         metrics.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
         # A touched session with no qualifying minute still needs a version
         # marker, so older rows of that session are superseded.
-        touched.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}_sessions/batch={batch_id}")
+        touched.drop("_bucket").withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{out}_sessions/batch={batch_id}"
+        )
 
     writer = beats.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
