@@ -12,6 +12,12 @@ _BEAT_KEYS = ["subject_id", "session_id"]
 
 
 def successive_beats(m: DataFrame, ibi_unit: str = "s") -> DataFrame:
+    """Kept beats (300-2000 ms) each paired with the previous kept beat of its
+    subject and session in time order; see :func:`paired_beats`."""
+    return paired_beats(m, ibi_unit).drop("_minute")
+
+
+def paired_beats(m: DataFrame, ibi_unit: str = "s") -> DataFrame:
     """Kept beats (300-2000 ms) each paired with the previous kept beat of its
     subject and session in time order, across minutes and gaps.
 
@@ -53,6 +59,7 @@ def successive_beats(m: DataFrame, ibi_unit: str = "s") -> DataFrame:
         "measurement_timestamp",
         "ibi_ms",
         F.coalesce(F.col("_prev_in"), F.col("_carry")).alias("prev_ibi_ms"),
+        "_minute",
     )
 
 
@@ -76,9 +83,12 @@ def recovery_status(rmssd: F.Column) -> F.Column:
 def hrv_from_pairs(pairs: DataFrame, min_beats: int = 5) -> DataFrame:
     """Minute HRV from beats that carry ``prev_ibi_ms``."""
     d = F.col("ibi_ms") - F.col("prev_ibi_ms")
+    # Grouping on the bucket column the pairing was partitioned by lets the
+    # aggregate reuse that partitioning instead of shuffling the beats again.
+    minute = F.col("_minute") if "_minute" in pairs.columns else F.date_trunc("minute", "measurement_timestamp")
     g = (
         pairs.filter(F.col("prev_ibi_ms").isNotNull())
-        .withColumn("window_start", F.date_trunc("minute", "measurement_timestamp"))
+        .withColumn("window_start", minute)
         .groupBy("subject_id", "session_id", "session_type", "window_start")
         .agg(
             F.count(F.lit(1)).alias("beat_count"),
@@ -111,4 +121,4 @@ def hrv_from_pairs(pairs: DataFrame, min_beats: int = 5) -> DataFrame:
 
 def hrv_metrics(m: DataFrame, min_beats: int = 5, ibi_unit: str = "s") -> DataFrame:
     """HRV per session minute with at least ``min_beats`` paired beats."""
-    return hrv_from_pairs(successive_beats(m, ibi_unit=ibi_unit), min_beats=min_beats)
+    return hrv_from_pairs(paired_beats(m, ibi_unit=ibi_unit), min_beats=min_beats)

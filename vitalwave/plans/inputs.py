@@ -76,13 +76,17 @@ class StudyInputs:
     def patterns(self) -> DataFrame:
         return stress_ops.stress_patterns(self.timeline, self.subjects)
 
+    @cached_property
+    def paired_beats(self) -> DataFrame:
+        return hrv_ops.paired_beats(self.facts)
+
     @cached_property
     def beats(self) -> DataFrame:
-        return hrv_ops.successive_beats(self.facts)
+        return self.paired_beats.drop("_minute")
 
     @cached_property
     def hrv(self) -> DataFrame:
-        return hrv_ops.hrv_from_pairs(self.beats)
+        return hrv_ops.hrv_from_pairs(self.paired_beats)
 
     @cached_property
     def zones(self) -> DataFrame:
