@@ -72,9 +72,8 @@ def session_stages(tags: DataFrame, sessions: DataFrame, stages: DataFrame) -> D
     )
 
 
-def assign_stages(rows: DataFrame, stages: DataFrame, ts: str = "measurement_timestamp") -> DataFrame:
-    """Each row of ``rows`` with the stage of its session that holds ``ts``."""
-    bins = stages.select(
+def _stage_bins(stages: DataFrame) -> DataFrame:
+    return stages.select(
         "session_id",
         "stage_order",
         "stage_start_time",
@@ -88,11 +87,19 @@ def assign_stages(rows: DataFrame, stages: DataFrame, ts: str = "measurement_tim
             )
         ).alias("_bin"),
     )
+
+
+def assign_stages(rows: DataFrame, stages: DataFrame, ts: str = "measurement_timestamp") -> DataFrame:
+    """Each row of ``rows`` with the stage of its session that holds ``ts``.
+
+    ``rows`` may already carry its minute bin as ``_bin``.
+    """
+    bins = _stage_bins(stages)
     t = F.col(ts)
     inside = (t >= F.col("stage_start_time")) & (
         (t < F.col("stage_end_time")) | (F.col("is_last_stage") & (t == F.col("stage_end_time")))
     )
-    keyed = rows.withColumn("_bin", F.date_trunc("minute", ts))
+    keyed = rows if "_bin" in rows.columns else rows.withColumn("_bin", F.date_trunc("minute", ts))
     return keyed.join(bins, ["session_id", "_bin"], "inner").filter(inside).drop("_bin")
 
 
@@ -116,7 +123,7 @@ def session_stage_metrics(
     sig = F.col("signal_type")
     v = F.col("value")
     staged = assign_stages(
-        m.filter(sig.isin("HR", "EDA", "TEMP", "ACC_X", "ACC_Y", "ACC_Z")).select(
+        m.filter(sig.isin("HR", "EDA", "TEMP")).select(
             "session_id", "measurement_id", "measurement_timestamp", "signal_type", "value"
         ),
         stages,
@@ -151,11 +158,21 @@ def session_stage_metrics(
         ).alias("eda_auc"),
     )
 
-    acc = (
-        staged.filter(sig.startswith("ACC"))
-        .groupBy(*STAGE_KEYS, "measurement_timestamp")
-        .agg(*[F.max(F.when(sig == a, v)).alias(a) for a in ("ACC_X", "ACC_Y", "ACC_Z")])
+    # Accelerometer rows are the bulk of the samples: one shuffle by
+    # (session, minute bin) serves both the per-instant magnitude and the
+    # stage join, which are keyed by supersets of those columns.
+    axes = ("ACC_X", "ACC_Y", "ACC_Z")
+    magnitudes = (
+        m.filter(sig.isin(*axes))
+        .withColumn("_bin", F.date_trunc("minute", "measurement_timestamp"))
+        .repartition("session_id", "_bin")
+        .groupBy("session_id", "_bin", "measurement_timestamp")
+        .agg(*[F.max(F.when(sig == a, v)).alias(a) for a in axes])
         .withColumn("_mag", F.sqrt(F.col("ACC_X") ** 2 + F.col("ACC_Y") ** 2 + F.col("ACC_Z") ** 2))
+        .select("session_id", "_bin", "measurement_timestamp", "_mag")
+    )
+    acc = (
+        assign_stages(magnitudes, stages)
         .groupBy(*STAGE_KEYS)
         .agg(F.sum("_mag").alias("total_movement_magnitude"), F.avg("_mag").alias("avg_acceleration"))
     )
