@@ -218,3 +218,24 @@ def test_approximate_subject_count_is_close(spark, data_dir):
     assert abs(approx - exact) <= 0.06 * exact
     if exact < 100:
         assert approx == exact
+
+
+def test_subject_sheet_csv_and_tree_loader(spark, scratch):
+    # Made-up sheet with padded headers and cells, written as a CSV file.
+    sheet = f"{scratch}/subject-info.csv"
+    with open(sheet, "w") as fh:
+        fh.write(" Info , Gender ,Age, Height (cm) , Weight (kg) \nS01, m ,21,180***,81\nf02,F,21.0,170,60\n")
+    from vitalwave.sources.subjects import prepare_subjects, read_subject_sheet
+
+    got = prepare_subjects(read_subject_sheet(spark, sheet)).collect()
+    assert [(r.subject_id, r.gender, r.bmi) for r in got] == [("S01", "M", pytest.approx(25.0))]
+
+    tree = f"{scratch}/raw"
+    for path, body in RAW.items():
+        target = f"{scratch}/{path}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", newline="") as fh:
+            fh.write(body)
+    rows = ingest.load_measurements(spark, tree, _issues(spark), session_type="AEROBIC", subject="S01")
+    assert rows.filter(F.col("signal_type") == "HR").count() == 3
+    assert rows.select("session_id").distinct().collect()[0].session_id == "S01_AEROBIC"

@@ -58,6 +58,29 @@ def ingest_sensor_files(
     return rows.join(keep, "session_id", "left_semi").select(*schemas.MEASUREMENTS.fieldNames())
 
 
+def load_measurements(
+    spark: SparkSession,
+    root: str,
+    issues: DataFrame,
+    session_type: str | None = None,
+    subject: str | None = None,
+    include_problematic: bool = False,
+    existing: DataFrame | None = None,
+) -> DataFrame:
+    """Measurement rows from a raw recording tree, for one or all subjects.
+
+    ``root`` holds ``<SESSION_TYPE>/<subject>/<SIGNAL>.csv`` folders. The
+    type and subject filters apply to the path keys before any body is split.
+    """
+    files = raw_files.read_sensor_tree(spark, root)
+    keyed = raw_files.with_path_keys(files)
+    if session_type is not None:
+        keyed = keyed.filter(F.col("session_type") == F.lit(session_type))
+    if subject is not None:
+        keyed = keyed.filter(F.col("subject_id") == F.lit(subject))
+    return ingest_sensor_files(keyed.select("path", "body", "modified_at"), issues, existing, include_problematic)
+
+
 def ingest_report(
     files: DataFrame, issues: DataFrame, existing: DataFrame | None = None, include_problematic: bool = False
 ) -> DataFrame:

@@ -42,10 +42,9 @@ def read_sensor_tree(spark: SparkSession, root: str) -> DataFrame:
     give no row here; :func:`dataset_inventory` needs a listing for those.
     """
     return (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
+        spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .text(root)
+        .text(root, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("value").alias("body"),
@@ -81,11 +80,12 @@ def _is_number(text: Column) -> Column:
     return text.try_cast("double").isNotNull()
 
 
-def with_lines(files: DataFrame) -> DataFrame:
+def with_lines(files: DataFrame, ibi_header_rows: int = 1) -> DataFrame:
     """Adds the parsed header and the data lines of each signal file.
 
     Columns: ``start_time``, ``sample_rate`` (NULL for IBI, whose second line
     is data), ``data`` (array of data lines), ``header_ok`` and ``cells_ok``.
+    IBI files have one header line; ``ibi_header_rows=2`` skips a second one.
     """
     lines = _lines(F.col("body"))
     is_ibi = F.col("signal_file") == F.lit("IBI")
@@ -94,7 +94,7 @@ def with_lines(files: DataFrame) -> DataFrame:
     second = F.get(F.col("_lines"), 1)
     start = parse_start_cell(F.get(F.split(first, ","), 0))
     rate = F.when(~is_ibi, _cell(second, 0).try_cast("double"))
-    data = F.when(is_ibi, F.filter(F.col("_lines"), lambda x, i: i >= 1)).otherwise(
+    data = F.when(is_ibi, F.filter(F.col("_lines"), lambda x, i: i >= ibi_header_rows)).otherwise(
         F.filter(F.col("_lines"), lambda x, i: i >= 2)
     )
 
@@ -193,9 +193,9 @@ def beat_intervals(parsed: DataFrame) -> DataFrame:
     return rows.select(*_measurement(F.lit("IBI"), F.col("_i"), ts, _cell(F.col("_line"), 1).cast("double")))
 
 
-def parse_signal_files(files: DataFrame) -> DataFrame:
+def parse_signal_files(files: DataFrame, ibi_header_rows: int = 1) -> DataFrame:
     """Measurement rows from every loadable signal file."""
-    parsed = with_lines(with_path_keys(files).filter(F.col("signal_file").isin(SIGNAL_FILES)))
+    parsed = with_lines(with_path_keys(files).filter(F.col("signal_file").isin(SIGNAL_FILES)), ibi_header_rows)
     good = parsed.filter(loadable(parsed))
     return uniform_signal(good).unionByName(accelerometer(good)).unionByName(beat_intervals(good))
 

@@ -19,6 +19,34 @@ def _clean_number(c: Column, integer: bool) -> Column:
     return text.try_cast("bigint") if integer else text.try_cast("double")
 
 
+# Headers of the hand-typed sheet and the column each one becomes.
+SHEET_HEADERS = {
+    "Info": "info",
+    "Gender": "gender",
+    "Age": "age",
+    "Height (cm)": "height_cm",
+    "Weight (kg)": "weight_kg",
+}
+
+
+def read_subject_sheet(spark, path: str) -> DataFrame:
+    """The subject sheet CSV with every cell as text and headers trimmed.
+
+    Headers are matched after trimming their padding; a sheet without an
+    enrollment column gets a NULL one. The file order is kept as ``_file``
+    and ``_row`` so the last line of a subject can win.
+    """
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    renamed = raw.select(
+        *[F.col(f"`{c}`").alias(SHEET_HEADERS.get(c.strip(), c.strip().lower())) for c in raw.columns],
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    if "enrollment_date" not in renamed.columns:
+        renamed = renamed.withColumn("enrollment_date", F.lit(None).cast("string"))
+    return renamed
+
+
 def prepare_subjects(raw: DataFrame) -> DataFrame:
     """Typed subject rows, one per subject.
 
