@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
+import pandas as pd
 import pytest
 
 from helpers import facts, subjects, ts
@@ -192,3 +194,37 @@ def test_feature_plans_stay_on_the_jvm(spark, data_dir):
     for df in (hrv.hrv_metrics(m), stress.signal_minutes(m)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan
+
+
+def test_pairing_in_a_dominant_session_matches_brute_force(spark):
+    # Made-up beats: one session holds most rows, over many minutes with gaps,
+    # ties on time and values outside the kept range.
+    rng = random.Random(7)
+    rows = []
+    t = 0.0
+    for i in range(3000):
+        t += rng.choice([0.4, 0.8, 0.8, 1.1, 95.0]) if i % 500 else 400.0
+        when = (ts("2025-02-01 10:00:00") + dt.timedelta(seconds=round(t, 1))).strftime("%Y-%m-%d %H:%M:%S.%f")
+        rows.append(("S01", "S01_STRESS", when, "IBI", rng.choice([0.25, 0.7, 0.8, 0.9, 1.2, 2.5]), "STRESS"))
+    for i in range(50):
+        rows.append(("f02", "f02_AEROBIC", f"2025-02-02 10:{i // 60:02d}:{i % 60:02d}", "IBI", 0.75, "AEROBIC"))
+    m = feature_rows(facts(spark, rows))
+    got = sorted(
+        (r.session_id, r.measurement_timestamp, r.ibi_ms, r.prev_ibi_ms) for r in hrv.successive_beats(m).collect()
+    )
+    p = m.filter("signal_type = 'IBI'").toPandas()
+    p["ibi_ms"] = p.value * 1000
+    p = p[(p.ibi_ms >= 300) & (p.ibi_ms <= 2000)].sort_values(["session_id", "measurement_timestamp", "ibi_ms"])
+    p["prev"] = p.groupby("session_id").ibi_ms.shift()
+    want = sorted(
+        (r.session_id, r.measurement_timestamp.to_pydatetime(), r.ibi_ms, None if pd.isna(r.prev) else r.prev)
+        for r in p.itertuples()
+    )
+    assert got == want
+
+
+def test_no_window_spans_a_whole_session(spark, data_dir):
+    m = feature_rows(spark.read.schema(schemas.MEASUREMENTS).parquet(f"{data_dir}/sf0.001/measurements.parquet"))
+    plan = hrv.hrv_metrics(m)._jdf.queryExecution().executedPlan().toString()
+    beat_windows = [line for line in plan.splitlines() if "Window [" in line and "ibi_ms" in line]
+    assert beat_windows and all("_minute" in line for line in beat_windows)
