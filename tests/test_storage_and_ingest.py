@@ -13,7 +13,7 @@ from vitalwave import schemas
 from vitalwave.operators import hrv, insights, stages
 from vitalwave.operators.zones import exercise_zones
 from vitalwave.operators.sessions import build_sessions
-from vitalwave.plans import ingest
+from vitalwave.plans import cli, ingest
 from vitalwave.sinks import storage
 from vitalwave.sources import raw_files
 from vitalwave.sources.subjects import prepare_subjects, read_subject_sheet
@@ -238,3 +238,19 @@ def test_subject_sheet_csv_and_tree_loader(spark, scratch):
     rows = ingest.load_measurements(spark, tree, _issues(spark), session_type="AEROBIC", subject="S01")
     assert rows.filter(F.col("signal_type") == "HR").count() == 3
     assert rows.select("session_id").distinct().collect()[0].session_id == "S01_AEROBIC"
+
+
+def test_inventory_json_is_grouped_by_session_type(spark, scratch):
+    inv = raw_files.dataset_inventory(_files(spark, RAW), _issues(spark))
+    storage.inventory_json(inv, f"{scratch}/inventory")
+    assert sorted(d for d in os.listdir(f"{scratch}/inventory") if d.startswith("session_type=")) == [
+        "session_type=AEROBIC",
+        "session_type=STRESS",
+    ]
+    assert spark.read.json(f"{scratch}/inventory").count() == inv.count()
+
+
+def test_budget_check_exit_code(spark, data_dir):
+    code = cli.main(["budget-check", "--root", f"{data_dir}/sf0.001", "--as-of", "2025-03-31T00:00:00", "--budget-tib", "0.000001", "--master", "local[2]"])
+    assert code == 1
+    assert cli.main(["budget-check", "--root", f"{data_dir}/sf0.001", "--as-of", "2025-03-31T00:00:00", "--budget-tib", "1000000", "--master", "local[2]"]) == 0
