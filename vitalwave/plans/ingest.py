@@ -53,7 +53,7 @@ def ingest_sensor_files(
     files: DataFrame, issues: DataFrame, existing: DataFrame | None = None, include_problematic: bool = False
 ) -> DataFrame:
     """Measurement rows that an ingest run appends to the fact table."""
-    rows = raw_files.parse_signal_files(files)
+    rows = raw_files.parse_signal_files(raw_files.spread_files(files))
     keep = sessions_to_load(files, issues, existing, include_problematic)
     return rows.join(keep, "session_id", "left_semi").select(*schemas.MEASUREMENTS.fieldNames())
 

@@ -53,6 +53,17 @@ def read_sensor_tree(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread file rows over ``partitions`` tasks (default: the cluster's cores).
+
+    Many files can share one Parquet row group, which Spark reads as a single
+    task; splitting a file into its samples is the expensive step, so the
+    bodies are shuffled once by path before it.
+    """
+    n = partitions or files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(n, "path")
+
+
 def with_path_keys(files: DataFrame) -> DataFrame:
     """Session type, subject, file name, session id and folder from the path."""
     p = F.col("path")
