@@ -79,6 +79,8 @@ def usage_report(sizes: DataFrame, jobs: DataFrame, as_of: str, out_dir: str) ->
 
 # Derived tables in dependency order: each entry reads only earlier ones.
 DERIVED_ORDER = [
+    "dim_subjects",
+    "dim_sessions",
     "vw_data_quality_report",
     "derived_hrv_metrics",
     "derived_signal_minutes",
@@ -97,14 +99,18 @@ def refresh_derived_tables(s: StudyInputs, out_dir: str) -> DataFrame:
     """Rebuild every derived and analytics table in dependency order,
     replacing each whole; returns each table's name and stored rows."""
     t: dict[str, DataFrame] = {}
+    # The dimensions are stored first: the session table is a full pass over
+    # the facts, and every later layer reads the stored copy instead.
+    subjects = t["dim_subjects"] = _store(out_dir, "dim_subjects", s.subjects)
+    sessions = t["dim_sessions"] = _store(out_dir, "dim_sessions", s.sessions)
     t["vw_data_quality_report"] = _store(out_dir, "vw_data_quality_report", quality.data_quality_report(s.facts, s.catalog))
     t["derived_hrv_metrics"] = _store(out_dir, "derived_hrv_metrics", hrv_ops.hrv_metrics(s.facts))
     minutes = t["derived_signal_minutes"] = _store(out_dir, "derived_signal_minutes", stress_ops.signal_minutes(s.facts))
-    baselines = stress_ops.subject_baselines(minutes, s.sessions)
+    baselines = stress_ops.subject_baselines(minutes, sessions)
     t["derived_stress_indicators"] = _store(
         out_dir, "derived_stress_indicators", stress_ops.stress_indicators(minutes, baselines)
     )
-    t["derived_exercise_zones"] = _store(out_dir, "derived_exercise_zones", zone_ops.exercise_zones(s.facts, s.subjects))
+    t["derived_exercise_zones"] = _store(out_dir, "derived_exercise_zones", zone_ops.exercise_zones(s.facts, subjects))
     t["session_zone_summary"] = _store(
         out_dir, "session_zone_summary", zone_ops.session_zone_summary(t["derived_exercise_zones"])
     )
@@ -116,17 +122,17 @@ def refresh_derived_tables(s: StudyInputs, out_dir: str) -> DataFrame:
     )
     stress = t["derived_stress_indicators"]
     t["analytics_stress_patterns"] = _store(
-        out_dir, "analytics_stress_patterns", stress_ops.stress_patterns(stress_ops.stress_timeline(stress), s.subjects)
+        out_dir, "analytics_stress_patterns", stress_ops.stress_patterns(stress_ops.stress_timeline(stress), subjects)
     )
     profiles = segment_ops.subject_profiles(t["session_zone_summary"], t["derived_hrv_metrics"], stress)
-    t["analytics_user_segments"] = _store(out_dir, "analytics_user_segments", segment_ops.user_segments(s.subjects, profiles))
+    t["analytics_user_segments"] = _store(out_dir, "analytics_user_segments", segment_ops.user_segments(subjects, profiles))
     t["analytics_cohort_comparison"] = _store(
-        out_dir, "analytics_cohort_comparison", cohort_comparison(s.facts, s.subjects, stress, t["derived_hrv_metrics"])
+        out_dir, "analytics_cohort_comparison", cohort_comparison(s.facts, subjects, stress, t["derived_hrv_metrics"])
     )
     t["analytics_session_performance"] = _store(
         out_dir,
         "analytics_session_performance",
-        session_performance(s.sessions, s.subjects, s.facts, t["session_zone_summary"], stress, t["derived_hrv_metrics"]),
+        session_performance(sessions, subjects, s.facts, t["session_zone_summary"], stress, t["derived_hrv_metrics"]),
     )
     parts = [
         t[name].agg(F.count(F.lit(1)).alias("row_count")).select(
