@@ -13,6 +13,7 @@ from helpers import facts, subjects, ts
 from vitalwave import schemas
 from vitalwave.operators import hrv, performance, recovery, segments, stress, usage, zones
 from vitalwave.operators.cohort import cohort_comparison
+from vitalwave.operators.ordering import with_neighbours
 from vitalwave.operators.sessions import build_sessions
 from vitalwave.sources.subjects import prepare_subjects
 from vitalwave.sources.tables import feature_rows
@@ -228,3 +229,29 @@ def test_no_window_spans_a_whole_session(spark, data_dir):
     plan = hrv.hrv_metrics(m)._jdf.queryExecution().executedPlan().toString()
     beat_windows = [line for line in plan.splitlines() if "Window [" in line and "ibi_ms" in line]
     assert beat_windows and all("_minute" in line for line in beat_windows)
+
+
+def test_neighbours_across_minute_buckets_match_brute_force(spark):
+    # Made-up series: two groups, gaps of minutes, ties on time broken by id.
+    rng = random.Random(11)
+    rows, t = [], 0.0
+    for i in range(1500):
+        t += rng.choice([0.25, 0.25, 1.0, 70.0])
+        when = ts("2025-02-01 10:00:00") + dt.timedelta(seconds=t)
+        rows.append(("g1" if i % 7 else "g2", f"id{i:05d}", when, float(rng.randint(0, 9))))
+    df = spark.createDataFrame(rows, "grp string, rid string, measurement_timestamp timestamp, value double")
+    got = {
+        r.rid: (r._prev, r._next, r._next_ts)
+        for r in with_neighbours(df, ["grp"], tie="rid").collect()
+    }
+    p = df.toPandas().sort_values(["grp", "measurement_timestamp", "rid"])
+    p["prev"] = p.groupby("grp").value.shift(1)
+    p["next"] = p.groupby("grp").value.shift(-1)
+    p["next_ts"] = p.groupby("grp").measurement_timestamp.shift(-1)
+    for r in p.itertuples():
+        want = (
+            None if pd.isna(r.prev) else r.prev,
+            None if pd.isna(r.next) else r.next,
+            None if pd.isna(r.next_ts) else r.next_ts.to_pydatetime(),
+        )
+        assert got[r.rid] == want

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from vitalwave.functions.numeric import safe_div
 from vitalwave.operators.hrv import successive_beats
+from vitalwave.operators.ordering import with_neighbours
 from vitalwave.operators.zones import training_zone
 
 DOUBLE_PRESS_US = 1_000_000
@@ -116,9 +117,9 @@ def session_stage_metrics(
     """Per-stage metrics: heart rate, HRV, EDA peaks and area, temperature
     change, movement, stress index and the zone of the mean heart rate.
 
-    ``m`` is feature rows. Ordered features (EDA peaks, area, successive
-    beats) use windows partitioned by (session, stage), so their size is
-    bounded by one stage, not one session.
+    ``m`` is feature rows. Ordered features (EDA peaks and area, successive
+    beats) find their neighbours per minute bucket with carries across
+    buckets, so no window holds a whole stage or session.
     """
     sig = F.col("signal_type")
     v = F.col("value")
@@ -141,14 +142,19 @@ def session_stage_metrics(
         F.avg(temp).alias("avg_temp"),
     )
 
-    in_stage = Window.partitionBy(*STAGE_KEYS).orderBy("measurement_timestamp", "measurement_id")
-    eda_rows = staged.filter((sig == "EDA") & v.isNotNull()).select(
+    # Neighbours in time order inside each stage, found per minute bucket so
+    # one long stage never sits in a single task.
+    eda_rows = with_neighbours(
+        staged.filter((sig == "EDA") & v.isNotNull()).select(*STAGE_KEYS, "measurement_id", "measurement_timestamp", "value"),
+        STAGE_KEYS,
+        tie="measurement_id",
+    ).select(
         *STAGE_KEYS,
         "value",
-        F.lag("value").over(in_stage).alias("_prev"),
-        F.lead("value").over(in_stage).alias("_next"),
+        "_prev",
+        "_next",
         F.unix_micros("measurement_timestamp").alias("_us"),
-        F.lead(F.unix_micros("measurement_timestamp")).over(in_stage).alias("_next_us"),
+        F.unix_micros("_next_ts").alias("_next_us"),
     )
     eda_shape = eda_rows.groupBy(*STAGE_KEYS).agg(
         F.count_if((F.col("value") > F.col("_prev")) & (F.col("value") > F.col("_next"))).alias("eda_peaks_count"),
