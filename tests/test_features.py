@@ -204,7 +204,7 @@ def test_pairing_in_a_dominant_session_matches_brute_force(spark):
     rows = []
     t = 0.0
     for i in range(3000):
-        t += rng.choice([0.4, 0.8, 0.8, 1.1, 95.0]) if i % 500 else 400.0
+        t += rng.choice([0.4, 0.8, 0.8, 1.1, 95.0]) if i % 500 else 400.0 + 3600.0 * (i % 1000 == 0)
         when = (ts("2025-02-01 10:00:00") + dt.timedelta(seconds=round(t, 1))).strftime("%Y-%m-%d %H:%M:%S.%f")
         rows.append(("S01", "S01_STRESS", when, "IBI", rng.choice([0.25, 0.7, 0.8, 0.9, 1.2, 2.5]), "STRESS"))
     for i in range(50):
@@ -236,7 +236,7 @@ def test_neighbours_across_minute_buckets_match_brute_force(spark):
     rng = random.Random(11)
     rows, t = [], 0.0
     for i in range(1500):
-        t += rng.choice([0.25, 0.25, 1.0, 70.0])
+        t += rng.choice([0.25, 0.25, 1.0, 70.0, 4000.0])
         when = ts("2025-02-01 10:00:00") + dt.timedelta(seconds=t)
         rows.append(("g1" if i % 7 else "g2", f"id{i:05d}", when, float(rng.randint(0, 9))))
     df = spark.createDataFrame(rows, "grp string, rid string, measurement_timestamp timestamp, value double")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitalwave.operators.ordering import with_neighbours
+
 MIN_IBI_MS = 300.0
 MAX_IBI_MS = 2000.0
 
@@ -24,11 +26,11 @@ def paired_beats(m: DataFrame, ibi_unit: str = "s") -> DataFrame:
     ``m`` is feature rows. Stored IBI values are seconds; ``ibi_unit='ms'``
     takes them as milliseconds unchanged.
 
-    The previous beat is found without a window over a whole session, so one
-    very long session cannot land in a single task: beats are ordered inside
-    their (session, minute) bucket, and the first beat of a bucket takes the
-    last beat of the session's latest earlier bucket. That carry is computed
-    over per-minute summaries, about 60 times fewer rows than the beats.
+    The previous beat comes from :func:`with_neighbours`, which orders beats
+    inside (session, minute) buckets and carries bucket edges through
+    per-minute and per-hour summaries, so one very long session never lands
+    in a single task. The result keeps the minute as ``_minute`` and is
+    partitioned by it, which the minute HRV aggregate reuses.
     """
     scale = 1000.0 if ibi_unit == "s" else 1.0
     beats = (
@@ -41,24 +43,15 @@ def paired_beats(m: DataFrame, ibi_unit: str = "s") -> DataFrame:
             (F.col("value") * F.lit(scale)).alias("ibi_ms"),
         )
         .filter((F.col("ibi_ms") >= F.lit(MIN_IBI_MS)) & (F.col("ibi_ms") <= F.lit(MAX_IBI_MS)))
-        .withColumn("_minute", F.date_trunc("minute", "measurement_timestamp"))
-    )
-    bucket = Window.partitionBy(*_BEAT_KEYS, "_minute").orderBy("measurement_timestamp", "ibi_ms")
-    in_bucket = beats.withColumn("_prev_in", F.lag("ibi_ms").over(bucket))
-
-    last_of_bucket = in_bucket.groupBy(*_BEAT_KEYS, "_minute").agg(
-        F.max_by("ibi_ms", F.struct("measurement_timestamp", "ibi_ms")).alias("_last")
     )
-    by_minute = Window.partitionBy(*_BEAT_KEYS).orderBy("_minute")
-    carry = last_of_bucket.select(*_BEAT_KEYS, "_minute", F.lag("_last").over(by_minute).alias("_carry"))
-
-    return in_bucket.join(carry, [*_BEAT_KEYS, "_minute"], "inner").select(
+    paired = with_neighbours(beats, _BEAT_KEYS, value="ibi_ms", tie="ibi_ms", keep_minute=True)
+    return paired.select(
         "subject_id",
         "session_id",
         "session_type",
         "measurement_timestamp",
         "ibi_ms",
-        F.coalesce(F.col("_prev_in"), F.col("_carry")).alias("prev_ibi_ms"),
+        F.col("_prev").alias("prev_ibi_ms"),
         "_minute",
     )
 
