@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalwave.operators import cohort as cohort_ops
-from vitalwave.operators import hrv as hrv_ops
 from vitalwave.operators import insights
 from vitalwave.operators import performance as perf_ops
 from vitalwave.operators import profiling
