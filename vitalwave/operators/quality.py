@@ -9,9 +9,6 @@ from vitalwave import schemas
 from vitalwave.functions.numeric import nan_to_null, round_half_away, safe_div
 from vitalwave.functions.time import whole_seconds
 
-SIGNAL_STATS_KEYS = ["signal_type"]
-
-
 def signal_stats(m: DataFrame) -> DataFrame:
     """Mean and sample sd of non-NULL values per signal, over all subjects.
 

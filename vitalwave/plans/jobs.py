@@ -35,17 +35,6 @@ STUDY_START = "2025-01-06T00:00:00"
 # The pilot wearer, present in every delivery of the study.
 PILOT_SUBJECT = "S000"
 
-SESSION_ZONE_COLUMNS = [
-    "subject_id",
-    "session_id",
-    "session_type",
-    "training_zone",
-    "seconds_in_zone",
-    "minutes_in_zone",
-    "total_effort_points",
-    "avg_hr_in_zone",
-    "avg_hr_pct_in_zone",
-]
 SEGMENT_COLUMNS = [
     "subject_id",
     "age",
