@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import UTC, facts, ts
 from vitalwave import schemas
 from vitalwave.operators import hrv, insights, stages
+from vitalwave.operators.stress import signal_minutes
 from vitalwave.operators.zones import exercise_zones
 from vitalwave.operators.sessions import build_sessions
 from vitalwave.plans import cli, ingest
@@ -254,3 +256,31 @@ def test_budget_check_exit_code(spark, data_dir):
     code = cli.main(["budget-check", "--root", f"{data_dir}/sf0.001", "--as-of", "2025-03-31T00:00:00", "--budget-tib", "0.000001", "--master", "local[2]"])
     assert code == 1
     assert cli.main(["budget-check", "--root", f"{data_dir}/sf0.001", "--as-of", "2025-03-31T00:00:00", "--budget-tib", "1000000", "--master", "local[2]"]) == 0
+
+
+def test_minute_stream_counts_late_rows(spark, scratch):
+    # Made-up samples; the second delivery revisits minutes already emitted.
+    def rows(offsets, value):
+        return facts(
+            spark,
+            [
+                ("S01", "S01_STRESS", (ts("2025-02-01 10:00:00") + dt.timedelta(seconds=x)).strftime("%Y-%m-%d %H:%M:%S"), sig, value + x / 100, "STRESS")
+                for x in offsets
+                for sig in ("HR", "EDA")
+            ],
+        )
+
+    first, late = rows(range(0, 180, 2), 70.0), rows(range(1, 180, 2), 80.0)
+    inbox = f"{scratch}/inbox"
+    first.write.parquet(f"{inbox}/a")
+    stream = spark.readStream.schema(schemas.MEASUREMENTS).option("recursiveFileLookup", "true").parquet(inbox)
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    pipelines.start_minute_stream(stream, out, ck).awaitTermination()
+    late.write.parquet(f"{inbox}/b")
+    pipelines.start_minute_stream(stream, out, ck).awaitTermination()
+    got = pipelines.latest_versions(spark, out, ["subject_id", "session_id", "session_type", "window_start"])
+    want = signal_minutes(feature_rows(first.unionByName(late)))
+    a = got.select(*want.columns).toPandas().sort_values("window_start").reset_index(drop=True)
+    b = want.toPandas().sort_values("window_start").reset_index(drop=True)
+    assert len(a) == 3
+    pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-9)
