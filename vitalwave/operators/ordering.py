@@ -32,8 +32,8 @@ def _carry(edges: DataFrame, keys: list[str], inner: str) -> DataFrame:
 
     ``edges`` has ``keys``, ``inner`` and the edge columns ``_fv``/``_ft``
     (first value and time) and ``_lv``/``_lt`` (last). Returns, per (keys,
-    inner): ``_bv`` (last value of the previous bucket), ``_av`` and ``_at``
-    (first value and time of the next bucket).
+    inner): ``_bv`` and ``_bt`` (last value and time of the previous bucket),
+    ``_av`` and ``_at`` (first value and time of the next bucket).
     """
     tagged = edges.withColumn("_hour", F.date_trunc("hour", inner))
     within = Window.partitionBy(*keys, "_hour").orderBy(inner)
@@ -46,6 +46,7 @@ def _carry(edges: DataFrame, keys: list[str], inner: str) -> DataFrame:
         "_lv",
         "_lt",
         F.lag("_lv").over(within).alias("_bv_in"),
+        F.lag("_lt").over(within).alias("_bt_in"),
         F.lead("_fv").over(within).alias("_av_in"),
         F.lead("_ft").over(within).alias("_at_in"),
     )
@@ -60,6 +61,7 @@ def _carry(edges: DataFrame, keys: list[str], inner: str) -> DataFrame:
         *keys,
         "_hour",
         F.lag("_lv").over(across).alias("_hbv"),
+        F.lag("_lt").over(across).alias("_hbt"),
         F.lead("_fv").over(across).alias("_hav"),
         F.lead("_ft").over(across).alias("_hat"),
     )
@@ -67,6 +69,7 @@ def _carry(edges: DataFrame, keys: list[str], inner: str) -> DataFrame:
         *keys,
         inner,
         F.coalesce(F.col("_bv_in"), F.col("_hbv")).alias("_bv"),
+        F.when(F.col("_bv_in").isNotNull(), F.col("_bt_in")).otherwise(F.col("_hbt")).alias("_bt"),
         F.coalesce(F.col("_av_in"), F.col("_hav")).alias("_av"),
         F.when(F.col("_av_in").isNotNull(), F.col("_at_in")).otherwise(F.col("_hat")).alias("_at"),
     )
@@ -80,7 +83,7 @@ def with_neighbours(
     tie: str | None = None,
     keep_minute: bool = False,
 ) -> DataFrame:
-    """Adds ``_prev``, ``_next`` (values) and ``_next_ts`` of each row.
+    """Adds ``_prev``, ``_prev_ts``, ``_next`` and ``_next_ts`` of each row.
 
     Order is by ``ts`` then ``tie`` within ``keys``. ``value`` must be
     non-NULL. The first row of a group has no ``_prev`` and the last no
@@ -92,6 +95,7 @@ def with_neighbours(
     local = bucketed.select(
         "*",
         F.lag(value).over(inner).alias("_prev_in"),
+        F.lag(ts).over(inner).alias("_prev_ts_in"),
         F.lead(value).over(inner).alias("_next_in"),
         F.lead(ts).over(inner).alias("_next_ts_in"),
     )
@@ -105,8 +109,9 @@ def with_neighbours(
     out = (
         local.join(carry, [*keys, "_minute"], "inner")
         .withColumn("_prev", F.coalesce(F.col("_prev_in"), F.col("_bv")))
+        .withColumn("_prev_ts", F.when(F.col("_prev_in").isNotNull(), F.col("_prev_ts_in")).otherwise(F.col("_bt")))
         .withColumn("_next", F.coalesce(F.col("_next_in"), F.col("_av")))
         .withColumn("_next_ts", F.when(F.col("_next_in").isNotNull(), F.col("_next_ts_in")).otherwise(F.col("_at")))
-        .drop("_prev_in", "_next_in", "_next_ts_in", "_bv", "_av", "_at")
+        .drop("_prev_in", "_prev_ts_in", "_next_in", "_next_ts_in", "_bv", "_bt", "_av", "_at")
     )
     return out if keep_minute else out.drop("_minute")

@@ -142,19 +142,25 @@ def session_stage_metrics(
         F.avg(temp).alias("avg_temp"),
     )
 
-    # Neighbours in time order inside each stage, found per minute bucket so
-    # one long stage never sits in a single task.
-    eda_rows = with_neighbours(
-        staged.filter((sig == "EDA") & v.isNotNull()).select(*STAGE_KEYS, "measurement_id", "measurement_timestamp", "value"),
-        STAGE_KEYS,
-        tie="measurement_id",
-    ).select(
+    # Neighbours in time order are found once per session (per minute bucket,
+    # so one long session never sits in a single task); stages are contiguous
+    # time spans, so a neighbour belongs to the row's stage exactly when its
+    # time falls inside that stage.
+    eda_all = m.filter((sig == "EDA") & v.isNotNull()).select(
+        "session_id", "measurement_id", "measurement_timestamp", "value"
+    )
+    eda_staged = assign_stages(with_neighbours(eda_all, ["session_id"], tie="measurement_id"), stages)
+    prev_inside = F.col("_prev_ts") >= F.col("stage_start_time")
+    next_inside = (F.col("_next_ts") < F.col("stage_end_time")) | (
+        F.col("is_last_stage") & (F.col("_next_ts") == F.col("stage_end_time"))
+    )
+    eda_rows = eda_staged.select(
         *STAGE_KEYS,
         "value",
-        "_prev",
-        "_next",
+        F.when(prev_inside, F.col("_prev")).alias("_prev"),
+        F.when(next_inside, F.col("_next")).alias("_next"),
         F.unix_micros("measurement_timestamp").alias("_us"),
-        F.unix_micros("_next_ts").alias("_next_us"),
+        F.when(next_inside, F.unix_micros("_next_ts")).alias("_next_us"),
     )
     eda_shape = eda_rows.groupBy(*STAGE_KEYS).agg(
         F.count_if((F.col("value") > F.col("_prev")) & (F.col("value") > F.col("_next"))).alias("eda_peaks_count"),
