@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import random
 
@@ -11,7 +13,7 @@ import pytest
 
 from helpers import facts, subjects, ts
 from vitalwave import schemas
-from vitalwave.operators import hrv, performance, recovery, segments, stress, usage, zones
+from vitalwave.operators import hrv, insights, performance, recovery, segments, stress, usage, zones
 from vitalwave.operators.cohort import cohort_comparison
 from vitalwave.operators.ordering import with_neighbours
 from vitalwave.operators.sessions import build_sessions
@@ -255,3 +257,16 @@ def test_neighbours_across_minute_buckets_match_brute_force(spark):
             None if pd.isna(r.next_ts) else r.next_ts.to_pydatetime(),
         )
         assert got[r.rid] == want
+
+
+def test_lookup_filters_and_columns_reach_the_scan(spark, data_dir):
+    m = spark.read.schema(schemas.MEASUREMENTS).parquet(f"{data_dir}/sf0.001/measurements.parquet")
+    df = insights.measurement_slice(m, since="2025-01-06T00:00:00", until="2025-03-31T00:00:00", subject="S000", signal="HR")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    plan = out.getvalue()
+    assert "EqualTo(signal_type,HR)" in plan and "EqualTo(subject_id,S000)" in plan
+    assert "GreaterThanOrEqual(measurement_timestamp" in plan and "LessThan(measurement_timestamp" in plan
+    read = plan.split("ReadSchema: ")[1].split(">")[0]
+    assert sorted(f.split(":")[0] for f in read.replace("struct<", "").split(",")) == sorted(insights.SLICE_COLUMNS)
