@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vitalwave") -> SparkSession:
@@ -39,17 +42,34 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A folder under the cluster's shared checkpoint directory.
 
-    The directory comes from ``spark.checkpoint.dir``. Only when the session has
-    none (a local test run) is a fresh temporary folder made and registered.
+    The directory is ``spark.checkpoint.dir`` or else the one given to
+    ``setCheckpointDir``. A local session without either gets a fresh temporary
+    folder; any other session must name a folder that its executors share.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_FALLBACK.get("dir")
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or _LOCAL_FALLBACK.get("dir")
     if not base:
+        if not context.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="run-")
         _LOCAL_FALLBACK["dir"] = base
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    return f"{base}/{name}"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
+    return f"{base.rstrip('/')}/{name}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once a session, for code that runs there."""
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="run-")) / f"{package.name}.zip"
+    with zipfile.ZipFile(archive, "w") as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent))
+    context.addPyFile(str(archive))
+    _SHIPPED.add(context.applicationId)
 
 
 def fresh_shared_dir(spark: SparkSession, name: str) -> str:
