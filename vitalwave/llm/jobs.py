@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalwave.llm import exact_dedup, near_dedup
+from vitalwave.llm import exact_dedup, near_dedup, quality, toxicity
+from vitalwave.llm.labels import held_out
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +21,20 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Documents with the same text, white space aside."""
     return exact_dedup.exact_duplicates(_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is toxic, and its toxic words."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    return _judged(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)), 0.5)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The chance that each document is good text."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    return _judged(quality.score_quality(docs, quality.fit_quality(docs, labels)), 0.3)
+
+
+def _judged(scores: DataFrame, least: float) -> DataFrame:
+    others = [c for c in scores.columns if c not in ("doc_id", "score")]
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"), *others)

@@ -22,17 +22,18 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def _byte_values(lower: bool) -> np.ndarray:
+def _byte_values(lower: bool, letters: bool) -> np.ndarray:
+    """A random odd number for each byte of a word, 0 for each byte between words."""
     values = np.random.RandomState(20240229).randint(1, 2**62, 256, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-    values[list(WHITE_SPACE)] = 0
     if lower:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
+    if letters:
+        values[[b for b in range(128) if not chr(b).isalpha()]] = 0
+    values[list(WHITE_SPACE)] = 0
     return values
 
 
-_VALUES = {lower: _byte_values(lower) for lower in (False, True)}
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[list(WHITE_SPACE)] = True
+_VALUES = {(lower, letters): _byte_values(lower, letters) for lower in (False, True) for letters in (False, True)}
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -60,10 +61,12 @@ class Words:
 
     first: int
     data: np.ndarray  # the block's bytes
+    edges: np.ndarray  # text k is data[edges[k]:edges[k+1]]
     starts: np.ndarray  # of each word in data
     ends: np.ndarray
     hashes: np.ndarray  # uint64
     bounds: np.ndarray  # text k has words bounds[k]:bounds[k+1]
+    sums: np.ndarray  # running sums from which any part of a word can be hashed
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -71,6 +74,12 @@ class Words:
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self)), np.diff(self.bounds))
 
+    def prefix_hashes(self, size: int) -> np.ndarray:
+        """Hash of each word's first size bytes; 0 for words of fewer bytes."""
+        stop = np.minimum(self.starts + size, self.ends)
+        hashes = mix((self.sums[stop] - self.sums[self.starts]) * _powers[1][self.starts] + np.uint64(size))
+        return np.where(self.ends - self.starts >= size, hashes, np.uint64(0))
+
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and offsets of a string column; null counts as empty."""
@@ -80,34 +89,34 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), offsets
 
 
-def blocks(column: pa.Array, lower: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
-    """Words of every text of the column, some texts at a time, in order."""
+def blocks(column: pa.Array, lower: bool = False, letters: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
+    """Words of every text of the column, some texts at a time, in order.
+
+    lower: A-Z count as a-z. letters: all ASCII characters but letters part words.
+    """
     data, offsets = text_buffer(column)
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
         last = min(last, len(column))
-        yield _hash_words(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], lower)
+        yield _hash_words(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], _VALUES[lower, letters])
         first = last
 
 
-def _hash_words(first: int, data: np.ndarray, edges: np.ndarray, lower: bool) -> Words:
+def _hash_words(first: int, data: np.ndarray, edges: np.ndarray, values: np.ndarray) -> Words:
     n = len(data)
-    if not n:
-        none = np.zeros(0, np.int64)
-        return Words(first, data, none, none, none.astype(np.uint64), np.zeros(len(edges), np.int64))
-    inside = ~_SPACE[data]
-    fresh = np.ones(n + 1, bool)  # nothing before this byte belongs to its word
-    fresh[1:n] = ~inside[:-1]
+    powers, inverses = _power_tables(n + 1)
+    of_byte = values[data]
+    inside = of_byte != 0
+    fresh = np.ones(n + 1, bool)  # what stands before this byte isn't part of its word
+    fresh[1:n] = ~inside[: max(0, n - 1)]
     fresh[edges] = True
     starts = np.flatnonzero(inside & fresh[:-1])
-    ends = np.flatnonzero(inside & (fresh[1:] | np.append(~inside[1:], True))) + 1
-    if len(starts):
-        powers, inverses = _power_tables(n)
-        hashes = mix(np.add.reduceat(_VALUES[lower][data] * powers[:n], starts) * inverses[starts])
-    else:
-        hashes = np.zeros(0, np.uint64)
-    return Words(first, data, starts, ends, hashes, np.searchsorted(starts, edges))
+    ends = np.flatnonzero(inside & (fresh[1:] | np.append(~inside[1:], np.ones(min(n, 1), bool)))) + 1
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(of_byte * powers[:n], out=sums[1:])
+    hashes = mix((sums[ends] - sums[starts]) * inverses[starts])
+    return Words(first, data, edges, starts, ends, hashes, np.searchsorted(starts, edges), sums)
 
 
 def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
