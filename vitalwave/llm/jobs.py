@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwave.llm import exact_dedup, near_dedup, quality, toxicity
+from vitalwave.llm import bpe, exact_dedup, knn, near_dedup, packing, quality, toxicity
 from vitalwave.llm.labels import held_out
 
 
@@ -38,3 +40,28 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def _judged(scores: DataFrame, least: float) -> DataFrame:
     others = [c for c in scores.columns if c not in ("doc_id", "score")]
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"), *others)
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of each document's ids and of the text they decode to."""
+    coded = bpe.encode_documents(_table(spark, root, "documents"), _tokenizer("word_bpe_49k.json"))
+    length = (F.octet_length("ids") / 4).cast("long")
+    return coded.select("doc_id", length.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The place of every document in training sequences of 2048 tokens."""
+    return packing.pack_documents(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding, on components in 1/256 steps."""
+    rows = _table(spark, root, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(F.lit(256) * x.cast("double")))
+    vectors = rows.filter(finite).select("vec_id", steps.alias("vector"))
+    return knn.top_k(vectors, F.col("vec_id") % 50 == 0)
