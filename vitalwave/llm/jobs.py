@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwave.llm import bpe, exact_dedup, knn, near_dedup, packing, quality, toxicity
+from vitalwave.llm import bpe, exact_dedup, knn, main_text, near_dedup, packing, quality, toxicity
 from vitalwave.llm.labels import held_out
 
 
@@ -65,3 +65,10 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(F.lit(256) * x.cast("double")))
     vectors = rows.filter(finite).select("vec_id", steps.alias("vector"))
     return knn.top_k(vectors, F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = _table(spark, root, "pages")
+    texts = main_text.extract_main_text(pages, main_text.fit_page_weights(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
