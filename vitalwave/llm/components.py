@@ -36,6 +36,7 @@ def _pairs(edges: DataFrame) -> DataFrame:
 
 def _hang(edges: DataFrame, moved, keep_center: bool = False) -> DataFrame:
     """Link each neighbour b of a (where moved holds) to a's smallest neighbour or a itself."""
-    low = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    # Stored first, so that the join deals its rows anew and can split a node with very many links.
+    low = stored(edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "lowest")
     hung = edges.join(low, "a").filter(moved).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return hung.union(low.select("a", F.col("m").alias("b"))) if keep_center else hung

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwave.llm import bpe, exact_dedup, knn, main_text, near_dedup, packing, quality, toxicity
+from vitalwave.llm import bpe, exact_dedup, knn, main_text, near_dedup, packing, passages, quality, toxicity
 from vitalwave.llm.labels import held_out
 
 
@@ -72,3 +72,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     pages = _table(spark, root, "pages")
     texts = main_text.extract_main_text(pages, main_text.fit_page_weights(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def passage_removals(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages that appear earlier."""
+    left = passages.remove_repeated_passages(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))

@@ -138,3 +138,12 @@ def shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
             part = np.where(at < last, part, np.uint64(0))
         total = total * np.uint64(_BASE) + part
     return mix(total + np.uint64(size)), bounds
+
+
+def run_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each size neighbouring values; texts aren't told apart."""
+    if len(values) < size:
+        return np.zeros(0, np.uint64)
+    powers, inverses = _power_tables(len(values) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * powers[: len(values)])))
+    return mix((sums[size:] - sums[:-size]) * inverses[: len(values) - size + 1])
