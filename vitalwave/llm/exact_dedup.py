@@ -93,3 +93,17 @@ def exact_duplicates(
     return grouped.join(ties, ["key", "text_sha256"], "left").select(
         "doc_id", "keep_id", "group_size", (first & (F.coalesce("first_row", "row") == F.col("row"))).alias("kept"), "text_sha256"
     )
+
+
+def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """docs, with all their columns, without the rows whose text an earlier row has.
+
+    Rows without an id stay.
+    """
+    found = exact_duplicates(docs, doc_id, text)
+    rows = found.groupBy(F.col("doc_id").alias(doc_id)).agg(F.max("kept").alias("stays"), F.count("*").alias("n"), F.count_if(~F.col("kept")).alias("gone"))
+    rows = stored(rows.filter("gone > 0"), "dropped")
+    # Where rows repeat an id, only the repeated texts go.
+    mixed = rows.filter("stays and n > 1").select(doc_id)
+    once = docs.join(mixed, doc_id, "left_semi").withColumn("_text", normalised(F.col(text))).dropDuplicates([doc_id, "_text"]).drop("_text")
+    return docs.join(rows.select(doc_id), doc_id, "left_anti").select(docs.columns).unionByName(once.select(docs.columns))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwave.llm import bpe, exact_dedup, knn, main_text, near_dedup, packing, passages, quality, toxicity
+from vitalwave.llm import bpe, exact_dedup, knn, main_text, near_dedup, packing, passages, private_data, quality, toxicity
 from vitalwave.llm.labels import held_out
 
 
@@ -78,3 +78,18 @@ def passage_removals(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages that appear earlier."""
     left = passages.remove_repeated_passages(_table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def private_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    docs = _table(spark, root, "documents")
+    found = private_data.find_private_data(docs, private_data.fit_private_data(docs))
+    base = F.filter("spans", lambda s: s["base"])
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in private_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def _listed(spans: Column) -> Column:
+    """kind:start:end of each span, with commas between."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")

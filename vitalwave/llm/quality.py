@@ -67,14 +67,19 @@ def features(sizes: np.ndarray) -> np.ndarray:
     return np.column_stack((np.ones(len(length)), 10 * difference, 10 * difference * long, ratio, ratio * long, long))
 
 
+def _sizes(model: QualityModel, column: pa.Array) -> np.ndarray:
+    """Text bytes and both compressed sizes of each text."""
+    data, offsets = text_buffer(column)
+    view, edges = memoryview(data), offsets.tolist()
+    return np.array([(b - a, *model.sizes(view[a:b])) for a, b in zip(edges[:-1], edges[1:], strict=True)], np.int64).reshape(-1, 3)
+
+
 def _measure(model: QualityModel, extra: list[str]):
     """Text bytes and both sizes of each text, after its id and extra columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_buffer(batch.column("text"))
-            view = memoryview(data)
-            sizes = np.array([(b - a, *model.sizes(view[a:b])) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)], np.int64).reshape(-1, 3)
+            sizes = _sizes(model, batch.column("text"))
             kept = [batch.column(name) for name in extra]
             if len(model.beta):
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(model.scores(sizes))], names=[*extra, "score"])
@@ -98,7 +103,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, dic
     rows = sample.filter("part < 2").select("label", *spots).toPandas()
     pieces = {v: [p.encode() for r in rows[rows.label == v].itertuples(index=False) for p in dict.fromkeys(r[1:]) if p] for v in (0, 1)}
     if min(len(x) for x in pieces.values()) < 8:
-        return QualityModel(b"", b"", np.zeros(6))
+        return QualityModel(b" " * 8, b" " * 8, np.zeros(6))
     words = [_dictionary(pieces[v], dictionary_bytes) for v in (1, 0)]
     model = QualityModel(*words, np.zeros(0))
     seen = map_batches(sample.filter("part = 2").select("label", "text"), _measure(model, ["label"]), "label int, length long, good long, bad long").toPandas()
@@ -124,3 +129,13 @@ def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id",
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return map_batches(texts, _measure(model, ["doc_id"]), "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.3, text: str = "text") -> DataFrame:
+    """The rows of docs, with all their columns, whose text scores at least least."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(_sizes(model, batch.column(text))) >= least))
+
+    return map_batches(docs, run, docs.schema)
