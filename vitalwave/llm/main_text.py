@@ -40,6 +40,8 @@ _ASIDE_NAMES = frozenset(
     " newsletter notice popup promo promoted related respond share sharing sidebar social sponsored subscribe widget".split()
 )
 _TAG_COST = 0.1
+#: Of a word that is set aside by name. It is left out anyway, so the region may reach over it.
+_ASIDE_COST = 0.1
 _LIMIT = 6.0
 
 
@@ -59,7 +61,7 @@ class PageWeights:
 
     def word(self, around: frozenset[str]) -> float:
         if _set_aside(around):
-            return -_LIMIT
+            return -_ASIDE_COST
         return max(-_LIMIT, min(_LIMIT, 0.5 + sum(self.of_name.get(name, 0.0) for name in around)))
 
 

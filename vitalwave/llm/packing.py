@@ -4,8 +4,8 @@ Linear grouping: the lengths of all long pieces are sorted, cut into groups of
 equal size and rounded up to the largest of their group. For these few sizes a
 linear programme over whole configurations says how many sequences of each kind
 to build. Real pieces then take the places of the rounded ones, longest first.
-Each sequence's last place, short pieces and what rounding left over are filled
-by best fit, so the room that rounding up wasted is used after all.
+Best fit fills each sequence's last place and sets short pieces and leftovers.
+Sequences that still have room to spare are opened, and their pieces set again.
 
 The plan is made from a histogram of lengths, whose size the sequence length
 bounds. It names runs of pieces by length and rank, and every task looks up its
@@ -30,25 +30,30 @@ from vitalwave.llm.storage import map_batches, stored
 
 SEQUENCE_TOKENS = 2048
 #: Pieces of up to this share of a sequence are short.
-SHORT = 1 / 8
+SHORT = 1 / 4
 GROUPS = 64
+#: Sequences with more than this share of room are opened again.
+SPARE = 1 / 256
 END_OF_DOCUMENT = b"\0\0\0\0"
 
 
 @dataclass
 class Run:
-    """count sequences alike: items are (length, first rank), in order from offset 0."""
+    """count sequences alike: each holds pieces of these lengths, in order from offset 0."""
 
     count: int
     free: int
-    items: list[tuple[int, int]]
+    lengths: list[int]
 
     def split(self, count: int) -> Run:
-        """Cut off the first count sequences."""
-        first = Run(count, self.free, list(self.items))
-        self.items = [(length, rank + count) for length, rank in self.items]
+        """Cut off count sequences."""
         self.count -= count
-        return first
+        return Run(count, self.free, list(self.lengths))
+
+    def add(self, length: int, left: np.ndarray) -> None:
+        self.lengths.append(length)
+        self.free -= length
+        left[length] -= self.count
 
 
 def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[float, np.ndarray]]:
@@ -86,15 +91,7 @@ def configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
 def plan_sequences(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[Run]:
     """Place counts[n] pieces of each length n, for n up to capacity."""
     left = counts.astype(np.int64).copy()
-    ranks = np.zeros(capacity + 1, np.int64)
     runs: list[Run] = []
-
-    def take(length: int, count: int) -> int:
-        first = int(ranks[length])
-        ranks[length] += count
-        left[length] -= count
-        return first
-
     long = np.arange(int(capacity * SHORT) + 1, capacity + 1)
     total = int(left[long].sum())
     if total >= 4 * GROUPS:
@@ -103,35 +100,39 @@ def plan_sequences(counts: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> list[
         group = np.searchsorted(tops, long)
         demand = np.bincount(group, left[long], len(tops))
         for amount, configuration in configurations(tops, demand, capacity):
-            runs += _substituted(int(amount + 1e-6), np.repeat(np.arange(len(tops)), configuration)[:0:-1], group, long, left, take, capacity)
-    return _best_fit(runs, left, take, capacity)
+            places = np.repeat(np.arange(len(tops)), configuration)[:0:-1]
+            runs += _substituted(int(amount + 1e-6), places, group, long, left, capacity)
+    runs = _best_fit(runs, left, capacity)
+    # Rounding leaves some sequences with room to spare; their pieces are placed again.
+    for run in runs:
+        if run.free > capacity * SPARE:
+            for length in run.lengths:
+                left[length] += run.count
+    return _best_fit([run for run in runs if run.free <= capacity * SPARE], left, capacity)
 
 
-def _substituted(count: int, places: np.ndarray, group: np.ndarray, long: np.ndarray, left: np.ndarray, take, capacity: int) -> list[Run]:
+def _substituted(count: int, places: np.ndarray, group: np.ndarray, long: np.ndarray, left: np.ndarray, capacity: int) -> list[Run]:
     """Build count sequences whose places hold real pieces of the given groups."""
     todo = [Run(count, capacity, [])] if count else []
     for place in places.tolist():
-        lengths = [int(n) for n in long[group == place][::-1] if left[n]]
+        lengths = long[group == place][::-1]
         done = []
         while todo:
             run = todo.pop()
-            lengths = [n for n in lengths if left[n]]
-            if not lengths:  # rounding asked for more than there are
-                done.append(run)
-                continue
-            length = lengths[0]
-            if left[length] < run.count:
-                part = run.split(int(left[length]))
-                todo.append(run)
-                run = part
-            run.items.append((length, take(length, run.count)))
-            run.free -= length
+            there = lengths[left[lengths] > 0]
+            if len(there):  # else rounding asked for more than there are
+                length = int(there[0])
+                if left[length] < run.count:
+                    part = run.split(int(left[length]))
+                    todo.append(run)
+                    run = part
+                run.add(length, left)
             done.append(run)
         todo = done
-    return [run for run in todo if run.items]
+    return [run for run in todo if run.lengths]
 
 
-def _best_fit(runs: list[Run], left: np.ndarray, take, capacity: int) -> list[Run]:
+def _best_fit(runs: list[Run], left: np.ndarray, capacity: int) -> list[Run]:
     """Put each remaining piece, longest first, where it leaves the least room."""
     by_room: dict[int, list[Run]] = defaultdict(list)
     for run in runs:
@@ -150,20 +151,22 @@ def _best_fit(runs: list[Run], left: np.ndarray, take, capacity: int) -> list[Ru
                 part = run.split(int(left[length]))
                 by_room[room].append(run)
                 run = part
-            run.items.append((length, take(length, run.count)))
-            run.free -= length
+            run.add(length, left)
             by_room[run.free].append(run)
-            room = min(room, run.free) if run.free >= length else room
-    return [run for same in by_room.values() for run in same if run.items]
+            if run.free >= length:
+                room = min(room, run.free)
+    return [run for same in by_room.values() for run in same if run.lengths]
 
 
 def _places(runs: list[Run]) -> np.ndarray:
     """Rows of length, first rank, first sequence, offset; sorted by length and rank."""
     rows, sequence = [], 0
+    ranks: dict[int, int] = defaultdict(int)
     for run in runs:
         offset = 0
-        for length, rank in run.items:
-            rows.append((length, rank, sequence, offset))
+        for length in run.lengths:
+            rows.append((length, ranks[length], sequence, offset))
+            ranks[length] += run.count
             offset += length
         sequence += run.count
     rows.sort()

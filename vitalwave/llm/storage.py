@@ -28,6 +28,4 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     path = fresh_shared_dir(spark, name)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    if partition_by:
-        return spark.read.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
