@@ -27,6 +27,15 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(x, F.lit(None).cast("double"))
 
 
+# A plain decimal number: no exponent, no type suffix, no NaN.
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
+def plain_decimal(text: Column) -> Column:
+    """The number that a text cell states as a plain decimal, else NULL."""
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+
+
 def safe_div(num: Column, den: Column) -> Column:
     """Division that yields NULL for a zero or NULL divisor."""
     return F.try_divide(num, den)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 # A cell is epoch seconds when it is a plain decimal number.
+# The year 9999 ends here; a cell beyond it is no start time.
+LATEST_MICROS = 253_402_300_800_000_000
 EPOCH_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Otherwise it must be a datetime text in this layout, read as UTC.
 DATETIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
@@ -57,8 +59,9 @@ def parse_start_cell(cell: Column) -> Column:
     Anything else yields NULL.
     """
     c = F.trim(cell)
-    epoch_us = F.round(c.try_cast("decimal(24,6)") * F.lit(1_000_000), 0).cast("long")
-    from_epoch = F.when(c.rlike(EPOCH_PATTERN), F.timestamp_micros(epoch_us))
+    epoch_us = F.round(c.try_cast("decimal(24,6)") * F.lit(1_000_000), 0).try_cast("long")
+    in_range = F.abs(epoch_us) < F.lit(LATEST_MICROS)
+    from_epoch = F.when(c.rlike(EPOCH_PATTERN) & in_range, F.timestamp_micros(F.when(in_range, epoch_us)))
     from_text = F.try_to_timestamp(c, F.lit(DATETIME_LAYOUT))
     return F.coalesce(from_epoch, from_text)
 

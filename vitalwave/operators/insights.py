@@ -122,11 +122,11 @@ def latest_measurements(m: DataFrame, since: str | dt.datetime, k: int = 100) ->
     )
 
 
-def distinct_subjects(m: DataFrame, approx: bool = False, rsd: float = 0.02, since: str = FEATURE_SINCE) -> DataFrame:
-    """Exact or approximate (HyperLogLog++) number of distinct subjects."""
+def distinct_subjects(m: DataFrame, approx: bool = False, since: str = FEATURE_SINCE) -> DataFrame:
+    """Exact number of distinct subjects, or one from a sketch that is exact while they are few."""
     rows = m.filter(F.col("measurement_timestamp") >= ts_lit(since))
     if approx:
-        return rows.agg(F.approx_count_distinct("subject_id", rsd=rsd).alias("subjects_approx"))
+        return rows.agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("subject_id", 12)), F.lit(0)).alias("subjects_approx"))
     return rows.agg(F.count_distinct("subject_id").alias("subjects"))
 
 

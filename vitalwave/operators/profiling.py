@@ -42,20 +42,23 @@ def signal_histogram(m: DataFrame, bins: int = 50) -> DataFrame:
         F.min("value").alias("_lo"), F.max("value").alias("_hi"), F.avg("value").alias("signal_mean")
     )
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("value") - F.col("_lo")) / width).cast("int") + F.lit(1)
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(F.lit(bins), raw_bin))
+    low = lambda b: F.col("_lo") + (b - F.lit(1)) * width
+    guess = F.least(F.lit(bins), F.floor((F.col("value") - F.col("_lo")) / width).cast("int") + F.lit(1))
+    # Division can put a value that lies on an edge into the bin beside it.
+    exact = guess + (F.col("value") >= low(guess + 1)).cast("int") - (F.col("value") < low(guess)).cast("int")
+    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(F.lit(bins), exact))
     counted = (
         vals.join(F.broadcast(bounds), "signal_type", "inner")
         .withColumn("bin", b)
         .groupBy("signal_type", "bin", "_lo", "_hi", "signal_mean")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    last = (F.col("_hi") == F.col("_lo")) | (F.col("bin") == bins)
     return counted.select(
         "signal_type",
         "bin",
-        (F.col("_lo") + (F.col("bin") - F.lit(1)) * w).alias("bin_low"),
-        F.when(F.col("_hi") == F.col("_lo"), F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * w).alias("bin_high"),
+        low(F.col("bin")).alias("bin_low"),
+        F.when(last, F.col("_hi")).otherwise(low(F.col("bin") + 1)).alias("bin_high"),
         "count",
         "signal_mean",
     )

@@ -5,22 +5,23 @@ Order of work, all on executors:
 1. Parse every signal file of every folder (array expressions per file).
 2. Decide per session from the known-issue registry (always-excluded issues
    never load; on-request issues load only when asked).
-3. Drop sessions already in the fact table: an anti-join against the stored
-   session ids, which is what makes a rerun or a restart after a stop add no
-   session twice.
-4. Append the facts by day; then append session rows for every session that
-   is in the facts but not yet in the session table, so a stop between the
-   two writes heals on the next run.
+3. Drop sessions that have a session row already, before their files are split.
+4. Append the facts by day, and after them the session rows. A load that was
+   stopped in between lacks its session rows; the next run appends only the
+   samples that are missing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwave import schemas
 from vitalwave.operators.sessions import apply_known_issues, build_sessions
-from vitalwave.sinks.storage import conform, write_measurements
+from vitalwave.session import fresh_shared_dir
+from vitalwave.sinks.storage import conform, materialize, write_measurements
 from vitalwave.sources import raw_files
 
 
@@ -53,9 +54,10 @@ def ingest_sensor_files(
     files: DataFrame, issues: DataFrame, existing: DataFrame | None = None, include_problematic: bool = False
 ) -> DataFrame:
     """Measurement rows that an ingest run appends to the fact table."""
-    rows = raw_files.parse_signal_files(raw_files.spread_files(files))
     keep = sessions_to_load(files, issues, existing, include_problematic)
-    return rows.join(keep, "session_id", "left_semi").select(*schemas.MEASUREMENTS.fieldNames())
+    # Whole files of other sessions go before any is split into samples.
+    wanted = raw_files.with_path_keys(files).join(keep, "session_id", "left_semi").select(*files.columns)
+    return raw_files.parse_signal_files(raw_files.spread_files(wanted)).select(*schemas.MEASUREMENTS.fieldNames())
 
 
 def load_measurements(
@@ -139,22 +141,29 @@ def run_ingest(
     fact_path: str,
     sessions_path: str,
     include_problematic: bool = False,
+    elsewhere: DataFrame | None = None,
 ) -> DataFrame:
     """Append new sessions' facts and session rows; return the file report.
 
     ``fact_path`` and ``sessions_path`` are Parquet folders; missing folders
-    start empty.
+    start empty. ``elsewhere`` holds sessions that are loaded already in another
+    table. A session row is written last and marks a complete load: a session
+    that has facts but no such row was cut short, and gets the samples it lacks.
     """
-    existing = _read_or_none(spark, fact_path)
-    report = ingest_report(files, issues, existing, include_problematic)
+    stored, done = _read_or_none(spark, fact_path), _read_or_none(spark, sessions_path)
+    loaded = [t.select("session_id") for t in (elsewhere, done) if t is not None]
+    existing = reduce(DataFrame.union, loaded) if loaded else None
+    report = materialize(ingest_report(files, issues, existing, include_problematic), fresh_shared_dir(spark, "ingest_report"))
     rows = ingest_sensor_files(files, issues, existing, include_problematic)
+    if stored is not None:
+        rows = rows.join(stored.select("measurement_id"), "measurement_id", "left_anti")
     write_measurements(rows, fact_path, mode="append")
 
-    facts = spark.read.parquet(fact_path)
-    stored_sessions = _read_or_none(spark, sessions_path)
+    # A run that loads nothing leaves a folder without files, so the schema is given.
+    facts = spark.read.schema(schemas.MEASUREMENTS).parquet(fact_path)
     pending = facts.select("session_id").distinct()
-    if stored_sessions is not None:
-        pending = pending.join(stored_sessions.select("session_id"), "session_id", "left_anti")
+    if done is not None:
+        pending = pending.join(done.select("session_id"), "session_id", "left_anti")
     new_facts = facts.join(pending, "session_id", "left_semi")
     conform(build_sessions(new_facts, issues), schemas.SESSIONS).write.mode("append").parquet(sessions_path)
     return report

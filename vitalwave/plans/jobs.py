@@ -8,6 +8,7 @@ and return the result lazily; nothing is collected.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalwave.operators import cohort as cohort_ops
 from vitalwave.operators import insights
@@ -24,7 +25,8 @@ from vitalwave.plans import ingest, reports
 from vitalwave.plans.inputs import StudyInputs
 from vitalwave.sinks import storage
 from vitalwave.sources import raw_files
-from vitalwave.schemas import INPUTS
+from vitalwave.functions.time import minus_days, ts_lit
+from vitalwave.schemas import INPUTS, MEASUREMENTS
 from vitalwave.session import fresh_shared_dir
 from vitalwave.sources.tables import table_path
 
@@ -74,8 +76,12 @@ def flag_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.flag_quality(s.measurements, s.catalog)
 
 
-def conform_measurements(spark: SparkSession, root: str) -> DataFrame:
-    return quality.conform_measurements(_inputs(spark, root).measurements)
+def conform_measurements(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Check every fact; store the valid ones and, apart from them, the others with the reason."""
+    out = target or fresh_shared_dir(spark, "conform_measurements")
+    checked = quality.conform_measurements(_inputs(spark, root).measurements)
+    storage.write_conformed(checked, f"{out}/facts", f"{out}/quarantine", mode="overwrite")
+    return checked
 
 
 # Features
@@ -120,8 +126,12 @@ def build_sessions(spark: SparkSession, root: str) -> DataFrame:
     return _inputs(spark, root).sessions
 
 
-def prepare_subjects(spark: SparkSession, root: str) -> DataFrame:
-    return _inputs(spark, root).subjects
+def prepare_subjects(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Clean the subject sheet, write it as CSV, and replace the subject table from that file."""
+    out = target or fresh_shared_dir(spark, "prepare_subjects")
+    subjects = _inputs(spark, root).subjects
+    storage.subjects_csv(subjects, f"{out}/subjects_csv", f"{out}/subjects")
+    return subjects
 
 
 # Recovery
@@ -264,8 +274,14 @@ def distinct_subjects_approx(spark: SparkSession, root: str) -> DataFrame:
     return insights.distinct_subjects(_inputs(spark, root).measurements, approx=True)
 
 
-def daily_summaries(spark: SparkSession, root: str) -> DataFrame:
-    return insights.daily_summaries(_inputs(spark, root).measurements, REPORT_AS_OF, days=90)
+def daily_summaries(spark: SparkSession, root: str, target: str | None = None, as_of: str = REPORT_AS_OF, days: float = 90) -> DataFrame:
+    """Summaries of a trailing window; stores the days that lie whole in it, and replaces only those."""
+    out = target or fresh_shared_dir(spark, "daily_summaries")
+    summaries = insights.daily_summaries(_inputs(spark, root).measurements, as_of, days)
+    day, first, last = F.col("measurement_date"), minus_days(as_of, days), ts_lit(as_of)
+    whole = (day.cast("timestamp") >= first) & (F.date_add(day, 1).cast("timestamp") <= last)
+    storage.store_daily_summaries(summaries.filter(whole), f"{out}/daily_summaries")
+    return summaries
 
 
 def session_type_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -373,10 +389,13 @@ def apply_known_issues(spark: SparkSession, root: str) -> DataFrame:
     return session_ops.apply_known_issues(ingest.session_folders(s.table("sensor_files")), s.issues)
 
 
-def ingest_sensor_files(spark: SparkSession, root: str) -> DataFrame:
-    """Rows an ingest of the delivered files would append to the facts."""
+def ingest_sensor_files(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the delivered files: facts by day, session rows and a report a file; returns the stored facts."""
     s = _inputs(spark, root)
-    return ingest.ingest_sensor_files(s.table("sensor_files"), s.issues, s.measurements)
+    out = target or fresh_shared_dir(spark, "ingest")
+    report = ingest.run_ingest(spark, s.table("sensor_files"), s.issues, f"{out}/facts", f"{out}/sessions", elsewhere=s.measurements)
+    storage.materialize(report, f"{out}/report")
+    return spark.read.schema(MEASUREMENTS).parquet(f"{out}/facts").select(*MEASUREMENTS.fieldNames())
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
@@ -393,9 +412,12 @@ def headerless_signal(spark: SparkSession, root: str) -> DataFrame:
     return raw_files.headerless_signal(_files(spark, root), default_start=STUDY_START)
 
 
-def dataset_inventory(spark: SparkSession, root: str) -> DataFrame:
+def dataset_inventory(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """What each recording folder holds; also written as JSON by session type."""
     s = _inputs(spark, root)
-    return raw_files.dataset_inventory(s.table("sensor_files"), s.issues)
+    inventory = raw_files.dataset_inventory(s.table("sensor_files"), s.issues)
+    storage.inventory_json(inventory, f"{target or fresh_shared_dir(spark, 'dataset_inventory')}/inventory")
+    return inventory
 
 
 def inventory_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -409,28 +431,29 @@ def scan_measurements(spark: SparkSession, root: str) -> DataFrame:
     return storage.scan_measurements(spark, table_path(root, "measurements"), since=STUDY_START)
 
 
-# Whole jobs that store their layers under the shared checkpoint folder
+# Whole jobs that store their layers. A run with the same target replaces its tables;
+# without one they go to a new folder under the shared checkpoint folder.
 
 
-def stress_profile_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.stress_profile_report(_inputs(spark, root), fresh_shared_dir(spark, "stress_profile_report"))
+def stress_profile_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return reports.stress_profile_report(_inputs(spark, root), target or fresh_shared_dir(spark, "stress_profile_report"))
 
 
-def recovery_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recovery_report(_inputs(spark, root), fresh_shared_dir(spark, "recovery_report"))
+def recovery_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return reports.recovery_report(_inputs(spark, root), target or fresh_shared_dir(spark, "recovery_report"))
 
 
-def segment_report(spark: SparkSession, root: str) -> DataFrame:
-    return reports.segment_report(_inputs(spark, root), fresh_shared_dir(spark, "segment_report"))
+def segment_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return reports.segment_report(_inputs(spark, root), target or fresh_shared_dir(spark, "segment_report"))
 
 
-def usage_report(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_shared_dir(spark, "usage_report")
+def usage_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    out = target or fresh_shared_dir(spark, "usage_report")
     return reports.usage_report(_sizes(spark, root), _jobs(spark, root), REPORT_AS_OF, out)
 
 
-def refresh_derived_tables(spark: SparkSession, root: str) -> DataFrame:
-    return reports.refresh_derived_tables(_inputs(spark, root), fresh_shared_dir(spark, "derived"))
+def refresh_derived_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    return reports.refresh_derived_tables(_inputs(spark, root), target or fresh_shared_dir(spark, "derived"))
 
 
 # Protocol stages

@@ -7,6 +7,8 @@ Spark recomputes from the stored layer, not from the raw facts.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def segment_report(s: StudyInputs, out_dir: str) -> DataFrame:
 
 def usage_report(sizes: DataFrame, jobs: DataFrame, as_of: str, out_dir: str) -> DataFrame:
     """Storage projection, layout advice, daily usage and totals, each stored
-    as its own table; returns one row per section with its row count."""
+    as its own table; returns the whole report, a row for each entry with its section."""
     sections = {
         "storage_projection": usage.storage_projection(sizes),
         "layout_recommendations": usage.layout_recommendations(sizes),
@@ -70,11 +72,8 @@ def usage_report(sizes: DataFrame, jobs: DataFrame, as_of: str, out_dir: str) ->
     }
     stored = {name: _store(out_dir, f"usage_{name}", df) for name, df in sections.items()}
     stored["usage_totals"] = _store(out_dir, "usage_usage_totals", usage.usage_totals(stored["daily_usage"]))
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("section"), "rows") for n, df in stored.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [df.select(F.lit(name).alias("section"), F.to_json(F.struct("*")).alias("entry")) for name, df in stored.items()]
+    return reduce(DataFrame.union, parts)
 
 
 # Derived tables in dependency order: each entry reads only earlier ones.

@@ -76,11 +76,11 @@ def write_measurements(m: DataFrame, path: str, mode: str = "append", partitions
     )
 
 
-def write_conformed(checked: DataFrame, fact_path: str, quarantine_path: str) -> None:
+def write_conformed(checked: DataFrame, fact_path: str, quarantine_path: str, mode: str = "append") -> None:
     """Valid rows go to the fact table, invalid rows with their reason to a
     quarantine table. ``checked`` is the output of conform_measurements."""
-    write_measurements(checked.filter(F.col("valid")).drop("valid", "reason"), fact_path, mode="append")
-    checked.filter(~F.col("valid")).drop("valid").write.mode("append").parquet(quarantine_path)
+    write_measurements(checked.filter(F.col("valid")).drop("valid", "reason"), fact_path, mode=mode)
+    checked.filter(~F.col("valid")).drop("valid").write.mode(mode).parquet(quarantine_path)
 
 
 def materialize(df: DataFrame, path: str | None = None, view: str | None = None) -> DataFrame:

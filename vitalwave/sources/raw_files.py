@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalwave.functions.numeric import plain_decimal
 from vitalwave.functions.time import as_utc_micros, parse_start_cell
 from vitalwave.operators.sessions import distinct_issues
 from vitalwave.sources.catalog import DEFAULT_RATES
@@ -54,13 +55,17 @@ def read_sensor_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread file rows over ``partitions`` tasks (default: the cluster's cores).
+    """Spread file rows over ``partitions`` tasks.
+
+    The default is the session's shuffle partition count, which follows the
+    size of the data, or the number of cores if that is larger.
 
     Many files can share one Parquet row group, which Spark reads as a single
     task; splitting a file into its samples is the expensive step, so the
     bodies are shuffled once by path before it.
     """
-    n = partitions or files.sparkSession.sparkContext.defaultParallelism
+    spark = files.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return files.repartition(n, "path")
 
 
@@ -88,7 +93,7 @@ def _cell(line: Column, i: int) -> Column:
 
 
 def _is_number(text: Column) -> Column:
-    return text.try_cast("double").isNotNull()
+    return plain_decimal(text).isNotNull()
 
 
 def with_lines(files: DataFrame, ibi_header_rows: int = 1) -> DataFrame:
@@ -104,7 +109,7 @@ def with_lines(files: DataFrame, ibi_header_rows: int = 1) -> DataFrame:
     first = F.get(F.col("_lines"), 0)
     second = F.get(F.col("_lines"), 1)
     start = parse_start_cell(F.get(F.split(first, ","), 0))
-    rate = F.when(~is_ibi, _cell(second, 0).try_cast("double"))
+    rate = F.when(~is_ibi, plain_decimal(_cell(second, 0)))
     data = F.when(is_ibi, F.filter(F.col("_lines"), lambda x, i: i >= ibi_header_rows)).otherwise(
         F.filter(F.col("_lines"), lambda x, i: i >= 2)
     )
@@ -153,7 +158,7 @@ def loadable(parsed: DataFrame) -> Column:
 
 def _offset_micros(i: Column, rate: Column) -> Column:
     """start + i/rate, rounded to the microsecond."""
-    return F.round(i.cast("double") * F.lit(1_000_000.0) / rate, 0).cast("long")
+    return F.round(i.cast("double") * F.lit(1_000_000.0) / rate, 0).try_cast("long")
 
 
 def _measurement(signal: Column, i: Column, ts_us: Column, value: Column) -> list[Column]:
@@ -199,7 +204,7 @@ def beat_intervals(parsed: DataFrame) -> DataFrame:
     rows = parsed.filter(F.col("signal_file") == F.lit("IBI")).select(
         *_ROW_KEYS, F.posexplode("data").alias("_i", "_line")
     )
-    offset = F.round(_cell(F.col("_line"), 0).cast("double") * F.lit(1_000_000.0), 0).cast("long")
+    offset = F.round(plain_decimal(_cell(F.col("_line"), 0)) * F.lit(1_000_000.0), 0).try_cast("long")
     ts = F.unix_micros("start_time") + offset
     return rows.select(*_measurement(F.lit("IBI"), F.col("_i"), ts, _cell(F.col("_line"), 1).cast("double")))
 
@@ -240,7 +245,7 @@ def headerless_signal(files: DataFrame, default_start: str | dt.datetime) -> Dat
     lines = _lines(F.col("body"))
     first_start = parse_start_cell(F.get(F.split(F.get(lines, 0), ","), 0))
     rates = F.create_map(*[x for name, rate in DEFAULT_RATES.items() for x in (F.lit(name), F.lit(rate))])
-    values = F.filter(F.transform(lines, lambda x: _cell(x, 0).try_cast("double")), lambda v: v.isNotNull())
+    values = F.filter(F.transform(lines, lambda x: plain_decimal(_cell(x, 0))), lambda v: v.isNotNull())
     rows = (
         keyed.filter(first_start.isNull() & (F.size(lines) > 0))
         .select("session_id", "signal_file", rates[F.col("signal_file")].alias("_rate"), values.alias("_v"))

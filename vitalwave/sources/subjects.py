@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalwave.functions.ids import cohort_of
+from vitalwave.functions.numeric import plain_decimal, safe_div
 
 SUBJECT_COLUMNS = ["subject_id", "cohort", "age", "weight_kg", "height_cm", "bmi", "gender", "enrollment_date"]
 
@@ -16,7 +17,7 @@ def _clean_number(c: Column, integer: bool) -> Column:
     An integer must be written as one ('21.0' is not an integer).
     """
     text = F.trim(F.regexp_replace(c, r"\*", ""))
-    return text.try_cast("bigint") if integer else text.try_cast("double")
+    return text.try_cast("bigint") if integer else plain_decimal(text)
 
 
 # Headers of the hand-typed sheet and the column each one becomes.
@@ -75,7 +76,7 @@ def prepare_subjects(raw: DataFrame) -> DataFrame:
     typed = cleaned.withColumns(
         {
             "cohort": cohort_of(F.col("subject_id")),
-            "bmi": F.col("weight_kg") / F.pow(F.col("height_cm") / F.lit(100.0), F.lit(2.0)),
+            "bmi": safe_div(F.col("weight_kg"), F.pow(F.col("height_cm") / F.lit(100.0), F.lit(2.0))),
         }
     )
     payload = F.struct(*[F.col(c) for c in SUBJECT_COLUMNS if c != "subject_id"])

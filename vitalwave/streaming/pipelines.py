@@ -29,14 +29,19 @@ from vitalwave.operators import zones as zone_ops
 from vitalwave.sources.tables import feature_rows
 
 
-def measurement_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Measurement files of ``folder`` matching ``pattern`` as a stream."""
-    return (
-        spark.readStream.schema(schemas.MEASUREMENTS)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def measurement_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """A fact table as a stream of its Parquet files.
+
+    ``path`` is one file or a folder of part files; new files in the folder
+    arrive as new batches.
+    """
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schemas.MEASUREMENTS).option("maxFilesPerTrigger", files_per_batch)
+    if store.getFileStatus(location).isDirectory():
+        return reader.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(path)
+    # A stream reads folders, so a single file is picked out of its own by name.
+    return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
 
 
 def start_zone_stream(stream: DataFrame, subjects: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -109,6 +114,8 @@ def start_hrv_stream(stream: DataFrame, beats_store: str, out: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if batch.isEmpty():
+            return
         (
             batch.withColumn("_batch", F.lit(batch_id))
             .write.mode("overwrite")
