@@ -28,7 +28,7 @@ from vitalwave.llm.storage import map_batches
 #: How the byte-level scheme splits a text when its file names no pattern.
 BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words whose ids are remembered at a time.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 350_000
 _END = "\0"
 _START = -1
 
@@ -81,7 +81,7 @@ class WordEncoder:
             self._tokens.add_word(token, (len(token), number))
         self._tokens.make_automaton()
         self._edges: tuple[dict, dict] = ({}, {})
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}  # by both numbers in one, which takes less memory than a pair
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The pieces at one side of a token, smallest first, each with the rank of the merge that ends it."""
@@ -99,11 +99,9 @@ class WordEncoder:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether encoding the two tokens' joined text gives these two tokens again."""
-        known = self._fits.get((left, right))
-        if known is None:
-            known = self._fits[left, right] = self._replay(self._edge(left, 1), self._edge(right, 0))
-            if len(self._fits) > 2 * REMEMBERED_WORDS:
-                self._fits.clear()
+        if len(self._fits) > REMEMBERED_WORDS:
+            self._fits.clear()
+        known = self._fits[left << 32 | right] = self._replay(self._edge(left, 1), self._edge(right, 0))
         return known
 
     def _replay(self, lefts: list[tuple[int, float]], rights: list[tuple[int, float]]) -> bool:
@@ -132,8 +130,11 @@ class WordEncoder:
                 before = last[end + 1 - length]
                 if before is None:
                     continue
-                if before == _START or known.get((before, token)) or ((before, token) not in known and self.fits(before, token)):
-                    last[end + 1] = token
+                if before != _START:
+                    fit = known.get(before << 32 | token)
+                    if not (self.fits(before, token) if fit is None else fit):
+                        continue
+                last[end + 1] = token
         ids, at = [], len(word)
         while at:
             token = last[at]

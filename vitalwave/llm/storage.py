@@ -10,10 +10,20 @@ from pyspark.sql.types import StructType
 
 from vitalwave.session import fresh_shared_dir, ship_package
 
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
-    """df.mapInArrow, with this package at hand on every executor."""
-    ship_package(df.sparkSession)
+    """df.mapInArrow, with this package at hand on every executor.
+
+    Unless the session was started with another size, batches are small: a few
+    very long texts make a large one.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if not spark.sparkContext.getConf().contains(_BATCH_SETTING):
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     return df.mapInArrow(run, schema)
 
 
