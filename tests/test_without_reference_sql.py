@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -79,8 +80,9 @@ def test_table_stats_count_the_stored_rows(spark, folder):
         assert math.isclose(stats[name].size_mib, stats[name].size_bytes / 1048576)
 
 
-def test_usage_report_sections(spark, folder):
-    got = {r.section: r.rows for r in jobs.usage_report(spark, folder).collect()}
-    assert got["storage_projection"] == 1 and got["usage_totals"] == 1
-    assert got["daily_usage"] == jobs.daily_usage(spark, folder).count()
-    assert got["layout_recommendations"] == jobs.layout_recommendations(spark, folder).count()
+def test_usage_report_holds_every_entry(spark, folder):
+    got = jobs.usage_report(spark, folder).collect()
+    sections = {name: [json.loads(r.entry) for r in got if r.section == name] for name in {r.section for r in got}}
+    assert set(sections) == {"storage_projection", "layout_recommendations", "daily_usage", "usage_totals"}
+    for name, job in (("daily_usage", jobs.daily_usage), ("layout_recommendations", jobs.layout_recommendations), ("usage_totals", jobs.usage_totals)):
+        assert len(sections[name]) == job(spark, folder).count()
