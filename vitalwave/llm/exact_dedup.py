@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalwave.llm.membership import maybe_listed, without_listed
 from vitalwave.llm.storage import stored
 
 #: Entries that a bucket holds before it is split.
@@ -75,14 +76,18 @@ def exact_duplicates(
     repeated = index.filter("n > 1").select("key")
     # The chain of each repeated key: its distinct texts, compared as bytes.
     chains = stored(
-        texts.withColumn("key", key).join(repeated, "key", "left_semi").groupBy("key", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")),
+        maybe_listed(texts.withColumn("key", key), F.col("key"), repeated)
+        .filter("maybe_listed")
+        .groupBy("key", "text")
+        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"),
         "chains",
     )
     lengths = chains.groupBy("key").agg(F.count("*").alias("texts"))
     single = chains.join(lengths.filter("texts = 1"), "key").select("key", "keep_id", "group_size")
     # Texts that only share their hash: their digests tell the members apart.
     collided = chains.join(lengths.filter("texts > 1"), "key").select(
-        "key", F.sha2("text", 256).alias("text_sha256"), F.col("keep_id").alias("own_keep_id"), F.col("group_size").alias("own_size")
+        "key", "text_sha256", F.col("keep_id").alias("own_keep_id"), F.col("group_size").alias("own_size")
     )
     grouped = members.join(single, "key", "left").join(collided, ["key", "text_sha256"], "left")
     size = F.coalesce("own_size", "group_size", F.lit(1).cast("long"))
@@ -106,4 +111,4 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     # Where rows repeat an id, only the repeated texts go.
     mixed = rows.filter("stays and n > 1").select(doc_id)
     once = docs.join(mixed, doc_id, "left_semi").withColumn("_text", normalised(F.col(text))).dropDuplicates([doc_id, "_text"]).drop("_text")
-    return docs.join(rows.select(doc_id), doc_id, "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    return without_listed(docs, doc_id, rows).unionByName(once.select(docs.columns))

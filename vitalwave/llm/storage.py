@@ -24,7 +24,13 @@ def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterato
     ship_package(spark)
     if not spark.sparkContext.getConf().contains(_BATCH_SETTING):
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    return df.mapInArrow(run, schema)
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        # Workers live on; what this task freed goes back to the system.
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(tidy, schema)
 
 
 def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
