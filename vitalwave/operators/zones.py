@@ -10,6 +10,8 @@ from vitalwave.schemas import EXERCISE_TYPES
 
 MIN_HR = 40.0
 MAX_HR = 220.0
+# Parts that one subject's samples are dealt to when they are joined.
+SUBJECT_PARTS = 16
 
 # Training zones by heart rate over the age-predicted maximum: upper bounds of
 # zones 0 to 4, zone 5 above the last.
@@ -86,13 +88,16 @@ def classify_zones(hr: DataFrame) -> DataFrame:
 def exercise_zones(m: DataFrame, subjects: DataFrame) -> DataFrame:
     """Classify each exercise heart-rate sample by the subject's age.
 
-    ``m`` is feature rows. The subject table joins on subject_id; it is one
-    row per subject and the optimizer broadcasts it while it is small.
+    ``m`` is feature rows. The optimizer broadcasts the subject table while it
+    is small. Beyond that, each subject's samples are dealt to SUBJECT_PARTS
+    parts, so one wearer with a large share of all rows doesn't fill one task.
     """
+    part = F.pmod(F.xxhash64("session_id", "measurement_timestamp"), F.lit(SUBJECT_PARTS)).cast("int")
     hr = exercise_hr(m).select(
-        "subject_id", "session_id", "session_type", "measurement_timestamp", F.col("value").alias("current_hr")
+        "subject_id", "session_id", "session_type", "measurement_timestamp", F.col("value").alias("current_hr"), part.alias("_part")
     )
-    return classify_zones(hr.join(subjects.select("subject_id", "age"), "subject_id", "inner"))
+    ages = subjects.select("subject_id", "age", F.explode(F.sequence(F.lit(0), F.lit(SUBJECT_PARTS - 1))).alias("_part"))
+    return classify_zones(hr.join(ages, ["subject_id", "_part"], "inner"))
 
 
 def session_zone_summary(zones: DataFrame) -> DataFrame:
