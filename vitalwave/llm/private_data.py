@@ -5,13 +5,14 @@ then looks at everything else in a document that resembles such data. Its nodes
 are numbers and addresses in text order; neighbours are linked, and so are
 distant mentions of the same number or address, however it is written. Loopy
 message passing makes linked mentions agree, so a phone number that was found
-once is also found where it lacks its country code.
+once is also found where it lacks its country code. Numbers that stand side by
+side, which the patterns read as one, are nodes of their own.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,8 +32,15 @@ _DIGIT = re.compile("[0-9]")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_DIGITS = re.compile("[0-9]+")
 _NOT_DIGIT = re.compile("[^0-9]+")
-_MENTION = re.compile(r"(?<![0-9A-Za-z@.])(?:[+(]?[0-9][0-9 ().-]{5,40}[0-9]|[A-Za-z0-9._%+-]{3,64}@[A-Za-z0-9.-]{2,64})(?![0-9A-Za-z@])")
+_MENTION = re.compile(r"(?<![0-9A-Za-z@.])(?:[+(]?[0-9][0-9 ().-]{5,}[0-9]|[A-Za-z0-9._%+-]{3,64}@[A-Za-z0-9.-]{2,64})(?![0-9A-Za-z@])")
+#: What can stand side by side in a run of numbers: phone numbers with an area code, long numbers, and groups of four digits.
+_AREA_PHONE = re.compile(r"(?<![0-9])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
+_LONG = re.compile(r"(?<![0-9])[0-9]{16,}(?![0-9])")
+_SOLID = re.compile(r"(?<![0-9])[0-9]{8,}(?![0-9])")
+_FOURS = re.compile(r"(?<![0-9])[0-9]{4}(?:[ -][0-9]{4}(?![0-9])){3,}(?:[ -][0-9]{1,3}(?![0-9]))?")
+_NUMBER = re.compile(r"[+(]?[0-9][0-9 ().-]{5,}[0-9]")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -73,14 +81,21 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 class PrivateDataField:
     """Weights of node features, of neighbouring labels, and of agreement between like mentions."""
 
-    nodes: np.ndarray = field(default_factory=lambda: np.zeros((_FEATURES, _LABELS)))
+    nodes: np.ndarray = field(default_factory=lambda: _first_weights())
     chain: np.ndarray = field(default_factory=lambda: np.zeros((_LABELS, _LABELS)))
     same: float = 6.0
 
 
-_FEATURES = 9
-#: Log odds against personal data where no pattern matches: it takes a like mention to outweigh them.
+#: Nine of a mention's form, and for each kind whether its pattern matches the mention by itself (for cards, with the right check digit).
+_FEATURES = 9 + len(KINDS)
+#: Log odds against personal data where no pattern matches the mention by itself: it takes a like mention to outweigh them.
 _DOUBT = 4.0
+#: Log odds for a kind whose pattern matches, before anything is learned.
+_MATCH = 6.0
+
+
+def _first_weights() -> np.ndarray:
+    return np.vstack((np.zeros((_FEATURES - len(KINDS), _LABELS)), _MATCH * np.eye(_LABELS)[1:]))
 
 
 def _key(mention: str) -> str:
@@ -91,22 +106,76 @@ def _key(mention: str) -> str:
     return _NOT_DIGIT.sub("", mention)[-10:]
 
 
+def _cards(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Cards written in groups of four digits, at either end of a row of such groups or next to another card."""
+    for row in _FOURS.finditer(text, start, end):
+        groups = [m.span() for m in _DIGITS.finditer(text, *row.span())]
+        low, high = 0, len(groups)
+        while high - low >= 4:
+            tail = groups[high - 1][1] - groups[high - 1][0] < 4  # a longer card's last digits
+            for first, stop in ((low, low + 4), (high - 4 - tail, high), (high - 4 - tail, high - tail)):
+                if first >= low and luhn(_NOT_DIGIT.sub("", text[groups[first][0] : groups[stop - 1][1]])):
+                    yield groups[first][0], groups[stop - 1][1]
+                    low, high = (stop, high) if first == low else (low, first)
+                    break
+            else:
+                break
+
+
+def _matched(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """What the patterns find in a part of the text by itself, such as a number with its country code in any groups."""
+    return ((start + a, start + b) for _, a, b in base_spans(text[start:end]))
+
+
+def _each(pattern: re.Pattern):
+    return lambda text, start, end: (m.span() for m in pattern.finditer(text, start, end))
+
+
+def _gaps(start: int, end: int, taken: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What taken spans leave of a span."""
+    for a, b in sorted(taken):
+        if start < a:
+            yield start, a
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
+def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The separate numbers of a run of digits and punctuation."""
+    rests = [(start, end)]
+    for find in (_each(_AREA_PHONE), _each(_LONG), _cards, _matched, _each(_SOLID)):
+        left = []
+        for a, b in rests:
+            found = list(find(text, a, b))
+            yield from found
+            left += _gaps(a, b, found)
+        rests = left
+    for a, b in rests:
+        if match := _NUMBER.search(text, a, b):
+            yield match.span()
+
+
 def _mentions(text: str, base: list[tuple[int, int, int]]):
     """Spans, keys, features and known labels of everything that resembles personal data."""
     label_at = sorted((start, end, kind) for kind, start, end in base)
     spans = [(start, end, kind + 1) for start, end, kind in label_at]
     starts = np.array([s[0] for s in label_at], np.int64)
+    ends = np.maximum.accumulate(np.array([s[1] for s in label_at], np.int64))
     for match in _MENTION.finditer(text):
         start, end = match.span()
-        near = int(np.searchsorted(starts, end))
-        if not any(a < end and start < b for a, b, _ in label_at[max(0, near - 4) : near]):
+        first, last = np.searchsorted(ends, start, "right"), np.searchsorted(starts, end)
+        known = [(a, b) for a, b, _ in label_at[max(0, first - 1) : last] if a < end and start < b]
+        if "@" not in match[0]:
+            spans += [(a, b, 0) for rest in _gaps(start, end, known) for a, b in _numbers(text, *rest)]
+        elif not known:
             spans.append((start, end, 0))
     spans.sort()
     words = [text[a:b] for a, b, _ in spans]
     digits = [len(_NOT_DIGIT.sub("", w)) for w in words]
-    features = np.array(
-        [(1, "@" in w, d < 8, 8 <= d < 16, d >= 16, "." in w, " " in w, "-" in w, "(" in w) for w, d in zip(words, digits, strict=True)], float
-    ).reshape(-1, _FEATURES)
+    forms = [(1, "@" in w, d < 8, 8 <= d < 16, d >= 16, "." in w, " " in w, "-" in w, "(" in w) for w, d in zip(words, digits, strict=True)]
+    whole = [{label - 1} if label else {k for k, a, b in base_spans(w) if b - a == len(w)} for w, (_, _, label) in zip(words, spans, strict=True)]
+    features = np.array([(*f, *(k in kinds for k in range(len(KINDS)))) for f, kinds in zip(forms, whole, strict=True)], float).reshape(-1, _FEATURES)
     return spans, [_key(w) for w in words], features, np.array([s[2] for s in spans], np.int64)
 
 
@@ -121,11 +190,16 @@ def _skips(keys: list[str]) -> np.ndarray:
     return np.array(pairs, np.int64).reshape(-1, 2)
 
 
+def _matches(features: np.ndarray) -> np.ndarray:
+    """Whether a pattern matches the mention by itself."""
+    return features[:, -len(KINDS) :].any(axis=1)
+
+
 def beliefs(model: PrivateDataField, features: np.ndarray, labels: np.ndarray, skips: np.ndarray, rounds: int = 12) -> np.ndarray:
     """Chances of each label for each mention, after loopy message passing."""
     n = len(features)
     own = features @ model.nodes
-    own[:, 1:] -= _DOUBT
+    own[~_matches(features), 1:] -= _DOUBT
     own[labels > 0] = -30.0
     own[labels > 0, labels[labels > 0]] = 0.0
     steps = np.column_stack((np.arange(n - 1), np.arange(1, n)))
@@ -150,13 +224,12 @@ def beliefs(model: PrivateDataField, features: np.ndarray, labels: np.ndarray, s
 def all_spans(text: str, model: PrivateDataField) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """What the patterns find, and what the field adds."""
     base = base_spans(text)
-    if not base:  # nothing that a like mention could agree with
+    if "@" not in text and not _DIGIT.search(text):
         return base, []
     spans, keys, features, labels = _mentions(text, base)
-    skips = _skips(keys)
-    if (labels > 0).all() or not len(skips):
+    if (labels > 0).all():
         return base, []
-    chances = beliefs(model, features, labels, skips)
+    chances = beliefs(model, features, labels, _skips(keys))
     best = chances.argmax(axis=1)
     added = [(int(best[k]) - 1, a, b) for k, (a, b, label) in enumerate(spans) if not label and best[k]]
     return base, added
@@ -201,9 +274,10 @@ def _lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, keys, features, labels = _mentions(text, base_spans(text))
             skips = _skips(keys)
             found = {key for key, label in zip(keys, labels.tolist(), strict=True) if label}
-            rows = [(0, int(b), 0, *map(int, f)) for f, b, key in zip(features, labels, keys, strict=True) if b or key not in found]
+            # What a pattern matches by itself, or what is like a found mention, isn't known to be harmless.
+            unsure = _matches(features)
+            rows = [(0, int(b), 0, *map(int, f)) for f, b, key, u in zip(features, labels, keys, unsure, strict=True) if b or not (u or key in found)]
             rows += [(1, int(a), int(b), *none) for a, b in zip(labels[:-1], labels[1:], strict=True)]
-            # A like mention that no pattern matches isn't known to be harmless.
             rows += [(2, int(labels[a]), int(labels[b]), *none) for a, b in skips if labels[a] and labels[b]]
             for row in rows:
                 counts[row] = counts.get(row, 0) + 1
