@@ -4,7 +4,8 @@ A page is a sequence of words and tags. A word scores by the elements it stands
 in, a tag costs a little, and one scan finds the contiguous region with the
 highest sum. The weights come from pages whose markup names the main region: an
 element weighs the log of how much more often its words lie inside such regions
-than outside.
+than outside. Names such as "sidebar" set an element aside, but not if it wraps the
+main region, as in a body of class "has-sidebar".
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu nav navbar navigation"
     " newsletter notice popup promo promoted related respond share sharing sidebar social sponsored subscribe widget".split()
 )
+#: Of these, what can stand around a whole page.
+_CAN_WRAP = frozenset(("head", "form"))
+#: A wrapper leaves less than this part of its words outside.
+_LEFT_OUT = 0.1
 _TAG_COST = 0.1
 #: Of a word that is set aside by name. It is left out anyway, so the region may reach over it.
 _ASIDE_COST = 0.1
@@ -55,6 +60,19 @@ class Piece:
     new_block: bool
 
 
+@dataclass
+class Element:
+    """An element's own names, the element around it, and the blocks and words in it; free words aren't set aside further in."""
+
+    tag: str
+    names: frozenset[str]
+    parent: int
+    blocks: int = 0
+    words: int = 0
+    free: int = 0
+    around: frozenset[str] = frozenset()
+
+
 @dataclass
 class PageWeights:
     of_name: dict[str, float] = field(default_factory=dict)
@@ -73,14 +91,68 @@ def _named_main(around: frozenset[str]) -> bool:
     return not around.isdisjoint(("article", "main", ".articlebody"))
 
 
-def pieces(page: str) -> Iterator[Piece]:
+def _chain(elements: list[Element], k: int) -> Iterator[int]:
+    """An element and those around it, without the page itself."""
+    while k:
+        yield k
+        k = elements[k].parent
+
+
+def _wrappers(elements: list[Element]) -> set[int]:
+    """Elements that would be set aside by name but hold the page's main region."""
+    aside = {k for k, e in enumerate(elements) if _set_aside(e.names)}
+    if not aside:
+        return aside
+    for k in range(len(elements) - 1, 0, -1):
+        e, parent = elements[k], elements[elements[k].parent]
+        parent.words += e.words
+        parent.free += 0 if k in aside else e.free
+        parent.blocks += e.blocks + (e.tag not in _INLINE)
+    body = next((k for tag in ("body", "html") for k, e in enumerate(elements) if e.tag == tag), 0)
+    found = aside.intersection(_chain(elements, body))
+
+    def shut() -> list[bool]:
+        """Whether each element is set aside, itself or by one around it."""
+        closed = [False] * len(elements)
+        for k, e in enumerate(elements):
+            closed[k] = closed[e.parent] or (k in aside and k not in found)
+        return closed
+
+    closed = shut()
+    left = elements[0].free + sum(elements[k].free for k in found if not closed[k])
+    # Outer elements come first. At most one at each depth holds most of the page.
+    for k in sorted(aside - found):
+        e = elements[k]
+        if 2 * e.words > elements[0].words and e.blocks > 1 and left < _LEFT_OUT * e.words and (e.tag not in _ASIDE or e.tag in _CAN_WRAP):
+            found.add(k)
+            left += e.free
+    named = [k for k, e in enumerate(elements) if _named_main(e.names)]
+    if named:
+        main = max(named, key=lambda k: elements[k].free)
+        closed = shut()
+        # Short articles in a sidebar, or comments marked as articles, don't make it the main region.
+        others = max((elements[k].free for k in named if not closed[k]), default=0)
+        if others <= _LEFT_OUT * elements[main].free and left < elements[main].free:
+            found |= aside.intersection(_chain(elements, main))
+    return found
+
+
+def pieces(page: str) -> list[Piece]:
     """The page's text in order, without comments, scripts, styles and the like."""
-    open_tags: list[tuple[str, frozenset[str]]] = []
-    around: frozenset[str] = frozenset()
+    elements = [Element("", frozenset(), 0)]
+    open_tags: list[int] = [0]
+    texts: list[tuple[str, int, int, bool]] = []
     at, tags, new_block = 0, 0, True
+
+    def add(text: str, tags: int) -> None:
+        texts.append((text, open_tags[-1], tags, new_block))
+        words = len(text.split())
+        elements[open_tags[-1]].words += words
+        elements[open_tags[-1]].free += words
+
     for found in _MARKUP.finditer(page):
         if found.start() > at:
-            yield Piece(page[at : found.start()], around, tags, new_block)
+            add(page[at : found.start()], tags)
             tags, new_block = 0, False
         at = found.end()
         name = (found[3] or "").lower()
@@ -88,38 +160,41 @@ def pieces(page: str) -> Iterator[Piece]:
             continue
         tags += 1
         if name == "br":
-            yield Piece(" ", around, 0, new_block)
+            add(" ", 0)
             new_block = False
         elif name not in _INLINE:
             new_block = True
         if found[2]:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == name:
+            for depth in range(len(open_tags) - 1, 0, -1):
+                if elements[open_tags[depth]].tag == name:
                     del open_tags[depth:]
                     break
-            around = open_tags[-1][1] if open_tags else frozenset()
         elif name not in _VOID and not found[4].endswith("/"):
-            if name in ("p", "li") and name in around:  # a new one ends the last
-                for depth in range(len(open_tags) - 1, -1, -1):
-                    if open_tags[depth][0] == name:
+            if name in ("p", "li"):  # a new one ends the last
+                for depth in range(len(open_tags) - 1, 0, -1):
+                    tag = elements[open_tags[depth]].tag
+                    if tag == name:
                         del open_tags[depth:]
+                    if tag not in _INLINE:
                         break
-                    if open_tags[depth][0] not in _INLINE:
-                        break
-                around = open_tags[-1][1] if open_tags else frozenset()
             names = {name}
             if found[4]:
                 for given in _NAMES.findall(found[4]):
                     names.update("." + part for part in _PARTS.findall("".join(given).lower()))
-            around = around | names
-            open_tags.append((name, around))
+            elements.append(Element(name, frozenset(names), open_tags[-1]))
+            open_tags.append(len(elements) - 1)
     if at < len(page):
-        yield Piece(page[at:], around, tags, new_block)
+        add(page[at:], tags)
+    wrappers = _wrappers(elements)
+    for k, element in enumerate(elements):
+        names = frozenset(n for n in element.names if not _set_aside(frozenset((n,)))) if k in wrappers else element.names
+        element.around = elements[element.parent].around | names
+    return [Piece(text, elements[k].around, tags, fresh) for text, k, tags, fresh in texts]
 
 
 def main_text(page: str, weights: PageWeights) -> str:
     """The blocks of the best region, one a line."""
-    found = list(pieces(page))
+    found = pieces(page)
     known: dict[frozenset[str], float] = {}
     best = total = 0.0
     start = 0
@@ -152,7 +227,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts: dict[str, list[int]] = defaultdict(lambda: [0, 0])
         for page in batch.column(0).to_pylist():
-            found = list(pieces(page or ""))
+            found = pieces(page or "")
             if any(_named_main(p.around) for p in found):
                 for piece in found:
                     words = len(piece.text.split())
