@@ -7,9 +7,32 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwave.llm import bpe, exact_dedup, knn, main_text, near_dedup, packing, passages, private_data, quality, toxicity
+from vitalwave.llm import (
+    alignment,
+    bpe,
+    collocations,
+    exact_dedup,
+    knn,
+    main_text,
+    near_dedup,
+    packing,
+    passages,
+    private_data,
+    quality,
+    toxicity,
+    url_filter,
+)
 from vitalwave.llm.labels import held_out
 
+#: Which addresses to read and which to leave out, by host and path.
+URL_RULES = [
+    url_filter.Rule("com", "/", "allow"),
+    url_filter.Rule("example.com", "/en/", "block"),
+    url_filter.Rule("www.example.com", "/en/", "allow"),
+    url_filter.Rule("net", "/es/", "block"),
+    url_filter.Rule("net", "/fr/", "block"),
+]
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
@@ -93,3 +116,19 @@ def private_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def _listed(spans: Column) -> Column:
     """kind:start:end of each span, with commas between."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages' addresses to allow; those without a rule are judged by their likeness to those with one."""
+    pages = _table(spark, root, "pages")
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.fit_urls(url_filter.labels_by_rules(pages, URL_RULES)))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer line up in each document."""
+    return alignment.align_tokens(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(_table(spark, root, "documents"))

@@ -89,17 +89,22 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)), offsets
 
 
-def blocks(column: pa.Array, lower: bool = False, letters: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
+def blocks(column: pa.Array, lower: bool = False, letters: bool = False, block_bytes: int = BLOCK_BYTES, also: bytes = b"") -> Iterator[Words]:
     """Words of every text of the column, some texts at a time, in order.
 
     lower: A-Z count as a-z. letters: all ASCII characters but letters part words.
+    also: more characters that part words.
     """
     data, offsets = text_buffer(column)
+    values = _VALUES[lower, letters]
+    if also:
+        values = values.copy()
+        values[list(also)] = 0
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
         last = min(last, len(column))
-        yield _hash_words(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], _VALUES[lower, letters])
+        yield _hash_words(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], values)
         first = last
 
 
