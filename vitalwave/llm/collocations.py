@@ -1,11 +1,11 @@
 """Phrases whose words stand together more often than their parts suggest.
 
-Phrases are counted one length after another. A phrase of k words is a unit of k - 1
-words and one more word, so each length is a table of pairs. The most frequent units
-and words have ids in the order of their frequency, which cut the table into square
-tiles. A tile that fills up is counted by direct address with numpy's bincount; the
-pairs of sparse tiles, and those without ids, are sorted and counted as coordinates.
-The frequent phrases of one length are then ranked anew as units of the next.
+Every phrase is counted as a pair: first pairs of words, then pairs of the frequent
+pairs and words found so far, and so on. The most frequent units have ids in the
+order of their frequency, which cut the table of pairs into square tiles. A tile that
+fills up is counted by direct address with numpy's bincount; the pairs of sparse
+tiles, and those without ids, are sorted and counted as coordinates. The frequent
+pairs are then ranked anew as the next round's units.
 
 Spark adds up the tasks' counts. Words are known by 64-bit hashes of language and
 word, and phrases by the hashes of all their words.
@@ -109,7 +109,7 @@ class _Ranks:
 def count_pairs(units: np.ndarray, words: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct phrase, and how often it occurs.
 
-    units, words: ranks of each phrase's unit and last word, -1 without one.
+    units, words: ranks of each phrase's two parts, -1 without one.
     hashes: of the whole phrase.
     """
     tiles_a_side = RANKED // TILE
@@ -134,11 +134,13 @@ def count_pairs(units: np.ndarray, words: np.ndarray, hashes: np.ndarray) -> tup
     return np.concatenate([*positions, others[first]]), np.concatenate([*counts, n])
 
 
-def _count_phrases(size: int, units: np.ndarray, words: np.ndarray, seen: np.ndarray):
-    """Distinct phrases of size words and their number, a chunk at a time.
+def _count_phrases(unit: int, sizes: list[int], frequent: dict[int, np.ndarray], seen: np.ndarray):
+    """Distinct phrases of the given sizes and their number, a chunk at a time.
 
-    seen: a bitmap with the hashes of all frequent units; a phrase can only be
-    frequent if its first and its last size - 1 words are.
+    A phrase is a unit of so many words and the words after it, up to another
+    whole unit. frequent: hashes of the ranked phrases, by their size. seen: a
+    bitmap with the hashes of all frequent units; a phrase can only be frequent if
+    every unit in it is.
     """
 
     def maybe_frequent(hashes: np.ndarray) -> np.ndarray:
@@ -146,33 +148,39 @@ def _count_phrases(size: int, units: np.ndarray, words: np.ndarray, seen: np.nda
         return (seen[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit_ranks, word_ranks = _Ranks(units), _Ranks(words)
+        ranks = {size: _Ranks(hashes) for size, hashes in frequent.items()}
 
-        def counted(chunk: list[list[np.ndarray]]) -> pa.RecordBatch:
+        def counted(size: int, chunk: list[list[np.ndarray]]) -> pa.RecordBatch:
             columns = [np.concatenate(parts) for parts in zip(*chunk, strict=True)]
             phrase = columns[1:]
-            units, words = unit_ranks.of(_unit_hash(phrase[:-1])), word_ranks.of(phrase[-1].view(np.uint64))
-            positions, n = count_pairs(units, words, _unit_hash(phrase))
-            return pa.RecordBatch.from_arrays([*(pa.array(c[positions]) for c in columns), pa.array(n)], names=["of", *_keys(size), "n"])
+            first, rest = ranks[unit].of(_unit_hash(phrase[:unit])), ranks[size - unit].of(_unit_hash(phrase[unit:]))
+            positions, n = count_pairs(first, rest, _unit_hash(phrase))
+            absent = [pa.nulls(len(n), pa.int64())] * (sizes[-1] - size)
+            return pa.RecordBatch.from_arrays([*(pa.array(c[positions]) for c in columns), *absent, pa.array(n)], names=["of", *_keys(sizes[-1]), "n"])
 
-        chunk, waiting = [], 0
+        chunks = {size: [] for size in sizes}
+        waiting = dict.fromkeys(sizes, 0)
         for batch in batches:
             for line in _lines(batch):
-                last = len(line.ids) - size + 1
-                if last <= 0:
+                n_units = len(line.ids) - unit + 1
+                if n_units < 2:
                     continue
-                unit = maybe_frequent(_unit_hash([line.ids[k : len(line.ids) - size + 2 + k] for k in range(size - 1)]))
-                whole = unit[:last] & unit[1 : last + 1]
-                for k in range(size - 1):
-                    whole &= line.joined[k : last + k]
-                at = np.flatnonzero(whole)
-                chunk.append([line.langs[at], *(line.ids[at + k] for k in range(size))])
-                waiting += len(at)
-                if waiting >= CHUNK:
-                    yield counted(chunk)
-                    chunk, waiting = [], 0
-        if waiting:
-            yield counted(chunk)
+                fits = maybe_frequent(_unit_hash([line.ids[k : n_units + k] for k in range(unit)]))
+                for k in range(unit - 1):
+                    fits &= line.joined[k : n_units + k]
+                at = np.flatnonzero(fits[:-1] & fits[1:] & line.joined[unit - 1 : -1])
+                for size in sizes:
+                    if size > unit + 1:  # one word more than before
+                        at = at[at + size <= len(line.ids)]
+                        at = at[fits[at + size - unit] & line.joined[at + size - 2]]
+                    chunks[size].append([line.langs[at], *(line.ids[at + k] for k in range(size))])
+                    waiting[size] += len(at)
+                    if waiting[size] >= CHUNK:
+                        yield counted(size, chunks[size])
+                        chunks[size], waiting[size] = [], 0
+        for size in sizes:
+            if waiting[size]:
+                yield counted(size, chunks[size])
 
     return run
 
@@ -238,15 +246,19 @@ def mine_collocations(
     found = map_batches(texts, _count_words, "w1 long, lang string, word string, n long")
     vocabulary = stored(found.groupBy("w1", "lang", "word").agg(F.sum("n").alias("n")), "vocabulary")
     words = vocabulary.filter(F.col("n") >= min_count)
-    levels, ranked_words = [words.select("w1", "n")], _most_frequent(words, 1)
-    for size in range(2, max_words + 1):
-        units = levels[-1]
-        ranks = ranked_words if size == 2 else _most_frequent(units, size - 1)
-        counted = map_batches(texts, _count_phrases(size, ranks, ranked_words, _bitmap(units, size - 1)), ", ".join(f"{k} long" for k in ["of", *_keys(size), "n"]))
-        levels.append(stored(counted.groupBy("of", *_keys(size)).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), "phrases"))
-
-    levels[0] = words.select(F.lit(None).cast("long").alias("of"), "w1", "n")
-    parts = [level.select("of", F.array(*_keys(size)).alias("part"), "n") for size, level in enumerate(levels, 1)]
+    parts = [words.select(F.lit(None).cast("long").alias("of"), F.array("w1").alias("part"), "n")]
+    units, unit, ranks = words, 1, {1: _most_frequent(words, 1)}
+    while unit < max_words:
+        sizes = list(range(unit + 1, min(2 * unit, max_words) + 1))
+        keys = _keys(sizes[-1])
+        counted = map_batches(texts, _count_phrases(unit, sizes, ranks, _bitmap(units, unit)), ", ".join(f"{k} long" for k in ["of", *keys, "n"]))
+        found = stored(counted.groupBy("of", *keys).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count), "phrases")
+        parts.append(found.select("of", F.array_compact(F.array(*keys)).alias("part"), "n"))
+        unit = sizes[-1]
+        if unit < max_words:
+            for size in sizes:
+                ranks[size] = _most_frequent(found.filter(F.size(F.array_compact(F.array(*keys))) == size), size)
+            units = found.dropna(subset=keys)
     counts = stored(reduce(DataFrame.union, parts), "counts")
     phrases = counts.filter(F.size("part") > 1).select("of", F.col("part").alias("phrase"), F.col("n").alias("a"))
     counts = counts.drop("of")
