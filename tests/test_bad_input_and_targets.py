@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 
 import pytest
@@ -105,9 +106,9 @@ def test_stored_jobs_replace_their_tables(spark, data_dir, scratch):
 
 def test_stream_over_a_folder_of_part_files_resumes(spark, data_dir, scratch):
     root = f"{scratch}/study"
-    shutil.copytree(f"{data_dir}/sf0.001", root)
+    os.mkdir(root)
+    shutil.copyfile(f"{data_dir}/sf0.001/subject_info.parquet", f"{root}/subject_info.parquet")
     whole = spark.read.parquet(f"{data_dir}/sf0.001/measurements.parquet")
-    shutil.move(f"{root}/measurements.parquet", f"{scratch}/single.parquet")
     whole.repartition(3).write.parquet(f"{root}/measurements.parquet")
     expected = jobs.exercise_zones(spark, root).count()
     for _ in range(2):

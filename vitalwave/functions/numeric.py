@@ -27,6 +27,15 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(x, F.lit(None).cast("double"))
 
 
+def correlation(x: Column | str, y: Column | str) -> Column:
+    """Pearson correlation as an aggregate; NULL where either side is constant.
+
+    Spark's own ``corr`` divides by zero there, which fails the job.
+    """
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, safe_div(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 # A plain decimal number: no exponent, no type suffix, no NaN.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 

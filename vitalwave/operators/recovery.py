@@ -99,6 +99,36 @@ def recovery_summary(recovery: DataFrame) -> DataFrame:
     )
 
 
+def recovery_forecast(recovery: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Minutes to 50 % recovery that a session's peak heart rate lets expect.
+
+    Each session type has its own least-squares line over the sessions that
+    reached 50 %, from sums alone. Where all their peaks are the same, it is the
+    mean time; without any such session there is no forecast.
+    """
+    points = recovery.join(peaks.select(*SESSION_KEYS, "peak_hr_pct"), SESSION_KEYS, "inner").select(
+        *SESSION_KEYS, "peak_hr_pct", F.col("time_to_50pct_recovery_min").alias("actual_min")
+    )
+    x, y = F.col("peak_hr_pct"), F.col("actual_min")
+    fits = (
+        points.filter(x.isNotNull() & y.isNotNull())
+        .groupBy("session_type")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.avg(x).alias("_mean_x"),
+            F.avg(y).alias("_mean_y"),
+            F.when(F.min(x) < F.max(x), F.regr_slope(y, x)).otherwise(F.lit(0.0)).alias("_slope"),
+        )
+    )
+    return points.join(fits, "session_type", "left").select(
+        *SESSION_KEYS,
+        "peak_hr_pct",
+        "actual_min",
+        (F.col("_mean_y") + F.col("_slope") * (x - F.col("_mean_x"))).alias("predicted_min"),
+        F.coalesce("_n", F.lit(0)).cast("long").alias("sessions_fitted"),
+    )
+
+
 def subject_recovery_means(recovery: DataFrame) -> DataFrame:
     """Mean time to 50 % recovery per subject, NULL means left out."""
     return (

@@ -113,9 +113,11 @@ def session_stage_metrics(
     subjects: DataFrame,
     baselines: DataFrame,
     stress: DataFrame,
+    ratings: DataFrame | None = None,
 ) -> DataFrame:
     """Per-stage metrics: heart rate, HRV, EDA peaks and area, temperature
-    change, movement, stress index and the zone of the mean heart rate.
+    change, movement, stress index, the zone of the mean heart rate, and the mean
+    stress level that the subject reported during the stage.
 
     ``m`` is feature rows. Ordered features (EDA peaks and area, successive
     beats) find their neighbours per minute bucket with carries across
@@ -203,11 +205,16 @@ def session_stage_metrics(
         .agg(F.avg("stress_index").alias("stress_index"))
     )
 
+    parts = [plain, eda_shape, acc, hrv, st]
+    if ratings is not None:
+        given = ratings.filter(F.col("rating").isNotNull()).select("session_id", "rated_at", "rating")
+        parts.append(assign_stages(given, stages, ts="rated_at").groupBy(*STAGE_KEYS).agg(F.avg("rating").alias("self_reported_stress")))
+
     base = stages.join(subjects.select("subject_id", "age"), "subject_id", "left").join(
         baselines.select("subject_id", "baseline_temp"), "subject_id", "left"
     )
     j = base
-    for part in (plain, eda_shape, acc, hrv, st):
+    for part in parts:
         j = j.join(part, STAGE_KEYS, "left")
     zone = training_zone(safe_div(F.col("avg_hr"), (F.lit(220) - F.col("age")).cast("double")))
     return j.select(
@@ -237,5 +244,5 @@ def session_stage_metrics(
         "avg_acceleration",
         "stress_index",
         F.when(F.col("avg_hr").isNotNull(), zone).alias("exertion_level"),
-        F.lit(None).cast("long").alias("self_reported_stress"),
+        "self_reported_stress" if ratings is not None else F.lit(None).cast("double").alias("self_reported_stress"),
     )

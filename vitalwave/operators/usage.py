@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalwave.functions.numeric import round_half_away, safe_div
@@ -270,3 +270,34 @@ def expensive_queries(jobs: DataFrame, as_of: str | dt.datetime, days: float = 7
             "creation_time",
         )
     )
+
+
+def query_pattern(query: Column) -> Column:
+    """A query's text without comments, literals, layout and letter case."""
+    # Quoted text comes first in the pattern, so marks of a comment inside it stay.
+    text = r"'[^']*+(?:''[^']*+)*+'"
+    plain = F.regexp_replace(query, F.lit(rf"(?s)({text})|--[^\r\n]*+|/\*.*?\*/"), F.lit("$1"))
+    plain = F.regexp_replace(plain, text, "?")
+    plain = F.regexp_replace(plain, r"(?<![\p{L}\p{N}_])[0-9]++(?:\.[0-9]++)?+(?![\p{L}\p{N}_])", "?")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.translate(F.trim(F.regexp_replace(plain, r"[ \t\r\n]+", " ")), letters, letters.lower())
+
+
+def repeated_queries(jobs: DataFrame, price_per_tib: float = SCAN_PER_TIB, min_runs: int = 2) -> DataFrame:
+    """Select queries run again and again with other literals, the most expensive first."""
+    done = (F.col("state") == "DONE") & F.col("error_result").isNull() & F.col("query").isNotNull()
+    selects = jobs.filter(done & (F.col("job_type") == "QUERY") & (F.col("statement_type") == "SELECT"))
+    return (
+        selects.withColumn("query_pattern", query_pattern(F.col("query")))
+        .groupBy("query_pattern")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.count_distinct("user_email").alias("users"),
+            (F.coalesce(F.sum("total_bytes_billed"), F.lit(0)) / F.lit(float(1024**4))).alias("tib_billed"),
+            F.count_if(F.coalesce("cache_hit", F.lit(False))).alias("cached_runs"),
+        )
+        .filter(F.col("runs") >= min_runs)
+        .withColumn("cost", F.lit(price_per_tib) * F.col("tib_billed"))
+        .select("query_pattern", "runs", "users", "tib_billed", "cost", "cached_runs")
+        .orderBy(F.col("cost").desc(), "query_pattern")
+    )

@@ -154,18 +154,16 @@ def run_ingest(
     loaded = [t.select("session_id") for t in (elsewhere, done) if t is not None]
     existing = reduce(DataFrame.union, loaded) if loaded else None
     report = materialize(ingest_report(files, issues, existing, include_problematic), fresh_shared_dir(spark, "ingest_report"))
-    rows = ingest_sensor_files(files, issues, existing, include_problematic)
+    # Files are parsed once; laying out the facts and the session rows start from what that gave.
+    parsed = materialize(ingest_sensor_files(files, issues, existing, include_problematic), fresh_shared_dir(spark, "parsed_files"))
+    rows = parsed
     if stored is not None:
-        rows = rows.join(stored.select("measurement_id"), "measurement_id", "left_anti")
+        first, last = parsed.agg(F.to_date(F.min("measurement_timestamp")), F.to_date(F.max("measurement_timestamp"))).first()
+        # Only the days of the new samples can hold some of them already.
+        same_days = stored.filter(F.col("measurement_date").between(F.lit(first), F.lit(last)))
+        rows = rows.join(same_days.select("measurement_id"), "measurement_id", "left_anti")
     write_measurements(rows, fact_path, mode="append")
-
-    # A run that loads nothing leaves a folder without files, so the schema is given.
-    facts = spark.read.schema(schemas.MEASUREMENTS).parquet(fact_path)
-    pending = facts.select("session_id").distinct()
-    if done is not None:
-        pending = pending.join(done.select("session_id"), "session_id", "left_anti")
-    new_facts = facts.join(pending, "session_id", "left_semi")
-    conform(build_sessions(new_facts, issues), schemas.SESSIONS).write.mode("append").parquet(sessions_path)
+    conform(build_sessions(parsed, issues), schemas.SESSIONS).write.mode("append").parquet(sessions_path)
     return report
 
 

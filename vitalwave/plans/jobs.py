@@ -18,12 +18,12 @@ from vitalwave.operators import quality
 from vitalwave.operators import recovery as recovery_ops
 from vitalwave.operators import segments as segment_ops
 from vitalwave.operators import stress as stress_ops
-from vitalwave.operators import usage
+from vitalwave.operators import repair, responses, usage
 from vitalwave.operators import sessions as session_ops
 from vitalwave.operators import stages as stage_ops
-from vitalwave.plans import ingest, reports
+from vitalwave.plans import deliveries, ingest, reports
 from vitalwave.plans.inputs import StudyInputs
-from vitalwave.sinks import storage
+from vitalwave.sinks import star, storage
 from vitalwave.sources import raw_files
 from vitalwave.functions.time import minus_days, ts_lit
 from vitalwave.schemas import INPUTS, MEASUREMENTS
@@ -84,6 +84,18 @@ def conform_measurements(spark: SparkSession, root: str, target: str | None = No
     return checked
 
 
+def repair_measurements(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """One row per measurement; they become the target's fact table, which is returned."""
+    repaired = repair.repair_measurements(_inputs(spark, root).measurements)
+    stored = storage.replace_measurements(repaired, f"{target or fresh_shared_dir(spark, 'repaired')}/facts")
+    return stored.select(*MEASUREMENTS.fieldNames())
+
+
+def usable_stretches(spark: SparkSession, root: str) -> DataFrame:
+    s = _inputs(spark, root)
+    return repair.usable_stretches(s.facts, s.catalog)
+
+
 # Features
 
 
@@ -149,6 +161,11 @@ def recovery_time(spark: SparkSession, root: str) -> DataFrame:
     return _inputs(spark, root).recovery
 
 
+def recovery_forecast(spark: SparkSession, root: str) -> DataFrame:
+    s = _inputs(spark, root)
+    return recovery_ops.recovery_forecast(s.recovery, s.peaks)
+
+
 def recovery_summary(spark: SparkSession, root: str) -> DataFrame:
     return recovery_ops.recovery_summary(_inputs(spark, root).recovery)
 
@@ -278,6 +295,7 @@ def daily_summaries(spark: SparkSession, root: str, target: str | None = None, a
     """Summaries of a trailing window; stores the days that lie whole in it, and replaces only those."""
     out = target or fresh_shared_dir(spark, "daily_summaries")
     summaries = insights.daily_summaries(_inputs(spark, root).measurements, as_of, days)
+    summaries = storage.materialize(summaries, fresh_shared_dir(spark, "summaries"))
     day, first, last = F.col("measurement_date"), minus_days(as_of, days), ts_lit(as_of)
     whole = (day.cast("timestamp") >= first) & (F.date_add(day, 1).cast("timestamp") <= last)
     storage.store_daily_summaries(summaries.filter(whole), f"{out}/daily_summaries")
@@ -364,6 +382,10 @@ def weekly_usage(spark: SparkSession, root: str) -> DataFrame:
     return usage.weekly_usage(_jobs(spark, root), REPORT_AS_OF, days=90)
 
 
+def repeated_queries(spark: SparkSession, root: str) -> DataFrame:
+    return usage.repeated_queries(_jobs(spark, root))
+
+
 def expensive_queries(spark: SparkSession, root: str) -> DataFrame:
     return usage.expensive_queries(_jobs(spark, root), REPORT_AS_OF, days=7, k=10)
 
@@ -398,6 +420,19 @@ def ingest_sensor_files(spark: SparkSession, root: str, target: str | None = Non
     return spark.read.schema(MEASUREMENTS).parquet(f"{out}/facts").select(*MEASUREMENTS.fieldNames())
 
 
+def process_new_recordings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the delivered files and return a performance card for each session they added."""
+    s = _inputs(spark, root)
+    out = target or fresh_shared_dir(spark, "new_recordings")
+    return deliveries.process_new_recordings(spark, s.table("sensor_files"), s.issues, s.measurements, s.subjects, out)
+
+
+def reconcile_deliveries(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """What files that were delivered again hold and the facts lack, and the other way round."""
+    s = _inputs(spark, root)
+    return deliveries.reconcile_deliveries(s.table("sensor_files"), s.measurements, target or fresh_shared_dir(spark, "reconciled"))
+
+
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     s = _inputs(spark, root)
     return ingest.ingest_report(s.table("sensor_files"), s.issues, s.measurements)
@@ -416,6 +451,7 @@ def dataset_inventory(spark: SparkSession, root: str, target: str | None = None)
     """What each recording folder holds; also written as JSON by session type."""
     s = _inputs(spark, root)
     inventory = raw_files.dataset_inventory(s.table("sensor_files"), s.issues)
+    inventory = storage.materialize(inventory, fresh_shared_dir(spark, "folders"))
     storage.inventory_json(inventory, f"{target or fresh_shared_dir(spark, 'dataset_inventory')}/inventory")
     return inventory
 
@@ -478,4 +514,43 @@ def session_stages(spark: SparkSession, root: str) -> DataFrame:
 
 def session_stage_metrics(spark: SparkSession, root: str) -> DataFrame:
     s = _inputs(spark, root)
-    return stage_ops.session_stage_metrics(s.facts, _stored_stages(s), s.subjects, s.baselines, s.stress)
+    return _stage_metrics(s)
+
+
+def _stage_metrics(s: StudyInputs) -> DataFrame:
+    return stage_ops.session_stage_metrics(s.facts, _stored_stages(s), s.subjects, s.baselines, s.stress, s.table("stress_ratings"))
+
+
+def build_star_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store the six base tables, and tell how many rows each got and refused."""
+    s = _inputs(spark, root)
+    sources = {
+        "dim_subjects": s.subjects,
+        "dim_sessions": s.sessions,
+        "dim_signal_types": s.catalog,
+        "dim_protocol_stages": s.table("protocol_stages"),
+        "fact_physiological_measurements": s.measurements,
+        "fact_session_metrics": _stage_metrics(s),
+    }
+    return star.build_star_schema(sources, target or fresh_shared_dir(spark, "star_schema"))
+
+
+# Reported stress and unusual minutes. Models read the scored minutes several times, so those are stored first.
+
+
+def _stored_stress(s: StudyInputs) -> DataFrame:
+    return storage.materialize(s.stress, path=fresh_shared_dir(s.spark, "stress_minutes"))
+
+
+def stress_validation(spark: SparkSession, root: str) -> DataFrame:
+    s = _inputs(spark, root)
+    return responses.stress_validation(s.stress, s.table("stress_ratings"))
+
+
+def stress_model(spark: SparkSession, root: str) -> DataFrame:
+    s = _inputs(spark, root)
+    return responses.stress_model(_stored_stress(s), s.table("stress_ratings"))
+
+
+def unusual_responses(spark: SparkSession, root: str) -> DataFrame:
+    return responses.unusual_responses(_stored_stress(_inputs(spark, root)))

@@ -130,6 +130,13 @@ PROGRAM_MEMBERS = _s(
     ("enrolled_at", TimestampType(), True),
 )
 
+STRESS_RATINGS = _s(
+    ("rating_id", LongType(), True),
+    ("session_id", StringType(), True),
+    ("rated_at", TimestampType(), True),
+    ("rating", LongType(), True),
+)
+
 SESSIONS = _s(
     ("session_id", StringType(), False),
     ("subject_id", StringType(), True),
@@ -142,6 +149,37 @@ SESSIONS = _s(
     ("data_quality_notes", StringType(), True),
 )
 
+# Metrics of one protocol stage of a session.
+SESSION_METRICS = _s(
+    ("metric_id", StringType(), True),
+    ("subject_id", StringType(), True),
+    ("session_id", StringType(), True),
+    ("session_type", StringType(), True),
+    ("stage_name", StringType(), True),
+    ("stage_order", LongType(), True),
+    ("stage_start_time", TimestampType(), True),
+    ("stage_end_time", TimestampType(), True),
+    ("duration_seconds", LongType(), True),
+    ("avg_hr", DoubleType(), True),
+    ("max_hr", DoubleType(), True),
+    ("min_hr", DoubleType(), True),
+    ("hr_std", DoubleType(), True),
+    ("hrv_sdnn", DoubleType(), True),
+    ("hrv_rmssd", DoubleType(), True),
+    ("hrv_pnn50", DoubleType(), True),
+    ("avg_eda", DoubleType(), True),
+    ("max_eda", DoubleType(), True),
+    ("eda_peaks_count", LongType(), True),
+    ("eda_auc", DoubleType(), True),
+    ("avg_temp", DoubleType(), True),
+    ("temp_change_from_baseline", DoubleType(), True),
+    ("total_movement_magnitude", DoubleType(), True),
+    ("avg_acceleration", DoubleType(), True),
+    ("stress_index", DoubleType(), True),
+    ("exertion_level", StringType(), True),
+    ("self_reported_stress", DoubleType(), True),
+)
+
 # Input tables by the name they are stored under.
 INPUTS: dict[str, StructType] = {
     "measurements": MEASUREMENTS,
@@ -154,6 +192,7 @@ INPUTS: dict[str, StructType] = {
     "warehouse_jobs": WAREHOUSE_JOBS,
     "table_sizes": TABLE_SIZES,
     "program_members": PROGRAM_MEMBERS,
+    "stress_ratings": STRESS_RATINGS,
 }
 
 SIGNAL_TYPES = ["BVP", "EDA", "TEMP", "ACC_X", "ACC_Y", "ACC_Z", "HR", "IBI"]

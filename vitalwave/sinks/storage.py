@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from vitalwave import schemas
 from vitalwave.functions.time import ts_lit
+from vitalwave.sinks import versions
 
 CLUSTER_KEYS = ["subject_id", "session_type", "signal_type"]
 
@@ -30,6 +31,7 @@ def create_tables(spark: SparkSession, warehouse: str) -> list[str]:
         "dim_subjects": (schemas.SUBJECTS, []),
         "dim_signal_types": (schemas.SIGNAL_CATALOG, []),
         "dim_protocol_stages": (schemas.PROTOCOL_STAGES, []),
+        "fact_session_metrics": (schemas.SESSION_METRICS, []),
     }
     for name, (schema, parts) in layouts.items():
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -76,6 +78,19 @@ def write_measurements(m: DataFrame, path: str, mode: str = "append", partitions
     )
 
 
+def replace_measurements(m: DataFrame, path: str) -> DataFrame:
+    """Make ``m`` the whole fact table at ``path`` and read it back.
+
+    ``m`` may itself be read from that table: the new facts are a version of their
+    own, and take the place of the old ones once they are complete.
+    """
+    spark = m.sparkSession
+    number, folder = versions.new_version(spark, path)
+    write_measurements(m, f"{path.rstrip('/')}/{folder}", mode="errorifexists")
+    versions.finish_version(spark, path, number, folder)
+    return versions.read_current(spark, path, schemas.MEASUREMENTS)
+
+
 def write_conformed(checked: DataFrame, fact_path: str, quarantine_path: str, mode: str = "append") -> None:
     """Valid rows go to the fact table, invalid rows with their reason to a
     quarantine table. ``checked`` is the output of conform_measurements."""
