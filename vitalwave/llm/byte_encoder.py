@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +37,8 @@ class ByteLevelEncoder:
             self.tokens[k] = token
         self._path, self._slow = path, None
         self._fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._special = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
+        self._cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
 
     def encode(self, text: str) -> list[int]:
         try:
@@ -45,6 +48,15 @@ class ByteLevelEncoder:
                 raise
             return self._encode_slowly(text)
 
+    def encode_with_special(self, text: str) -> list[int]:
+        """Ids of a text in which special tokens stand for themselves."""
+        if self._cut is None or not self._cut.search(text):
+            return self.encode(text)
+        ids = []
+        for part in self._cut.split(text):
+            ids += [self._special[part]] if part in self._special else self.encode(part)
+        return ids
+
     def _encode_slowly(self, text: str) -> list[int]:
         if self._slow is None:
             from tokenizers import Tokenizer

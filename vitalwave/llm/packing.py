@@ -15,6 +15,7 @@ own pieces in it.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitalwave.llm.bpe import encoded_batches
+from vitalwave.llm.byte_encoder import byte_level_encoder
 from vitalwave.llm.storage import map_batches, stored
 
 SEQUENCE_TOKENS = 2048
@@ -173,6 +174,12 @@ def _places(runs: list[Run]) -> np.ndarray:
     return np.array(rows, np.int64).reshape(-1, 4)
 
 
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str]]:
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+            yield doc_id.as_py(), text.as_py() or ""
+
+
 def _pieces(path: str, capacity: int):
     """Cut each document; number the pieces of each length within the task."""
 
@@ -180,8 +187,8 @@ def _pieces(path: str, capacity: int):
         task = TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         rows: list[tuple] = []
-        for doc_id, ids in encoded_batches(path, batches):
-            ids += END_OF_DOCUMENT
+        for doc_id, text in _texts(batches):
+            ids = array("I", byte_level_encoder(path).encode_with_special(text)).tobytes() + END_OF_DOCUMENT
             tokens = len(ids) // 4
             stop = (tokens - 1) % capacity + 1
             start = piece = 0
@@ -230,8 +237,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     document's ids before it), length, ids_crc32 (of its little-endian 32-bit
     ids), sequence_id and offset. Null and empty texts are pieces of one token.
     Rows that repeat a doc_id are packed each; an empty table gives an empty
-    result. Other columns are ignored. tokenizer: path of a tokenizer file that
-    every executor can read.
+    result. Other columns are ignored. tokenizer: path of a byte-level tokenizer
+    file that every executor can read; special tokens in a text stand for themselves.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, task long, rank long"
