@@ -31,6 +31,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, d
     return texts.join(F.broadcast(picked), "doc_id")
 
 
+def label_counts(labels: DataFrame, label: str) -> dict[int, int]:
+    """How many documents have each label, those held out aside."""
+    known = labels.filter(~held_out(F.col("doc_id").cast("long")))
+    return {r["label"]: r["count"] for r in known.groupBy(F.col(label).cast("int").alias("label")).count().collect()}
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray | None = None, ridge: float = 1e-3, rounds: int = 50) -> np.ndarray:
     """Coefficients of a logistic regression; x has a column of ones."""
     weights = np.ones(len(y)) if weights is None else weights

@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalwave.llm.labels import chance, fit_logistic, labelled_sample
+from vitalwave.llm.labels import chance, fit_logistic, label_counts, labelled_sample
 from vitalwave.llm.storage import map_batches, stored
 from vitalwave.llm.words import text_buffer
 
@@ -107,7 +107,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, dic
     words = [_dictionary(pieces[v], dictionary_bytes) for v in (1, 0)]
     model = QualityModel(*words, np.zeros(0))
     seen = map_batches(sample.filter("part = 2").select("label", "text"), _measure(model, ["label"]), "label int, length long, good long, bad long").toPandas()
-    share = {r["label"]: r["count"] for r in labels.groupBy(F.col("quality").cast("int").alias("label")).count().collect()}
+    share = label_counts(labels, "quality")
     y = seen.label.to_numpy()
     weights = np.array([share[v] / max(1, (y == v).sum()) for v in y.tolist()])
     return QualityModel(*words, fit_logistic(features(seen[["length", "good", "bad"]].to_numpy()), y, weights * len(y) / weights.sum()))

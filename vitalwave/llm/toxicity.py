@@ -18,12 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalwave.llm.labels import chance, fit_logistic, labelled_sample
+from vitalwave.llm.labels import chance, fit_logistic, label_counts, labelled_sample
 from vitalwave.llm.storage import map_batches, stored
 from vitalwave.llm.words import Words, blocks, mix
 
-#: The field is fitted to texts with at most so many marked words; it then scores all texts.
-TRAINING_MARKS = 40
 #: Sizes in bytes of the word beginnings that are features besides the word.
 PREFIXES = (5, 6, 7, 8, 9, 10, 12)
 
@@ -143,7 +141,8 @@ def fit_field(labels: np.ndarray, layout, rounds: int = 60) -> np.ndarray:
     now, pace = loss(field), 1.0
     for _ in range(rounds):
         slope = np.array([(loss(field + h) - loss(field - h)) / 2e-4 for h in 1e-4 * np.eye(5)])
-        while pace > 1e-6 and (then := loss(field - pace * slope)) > now - 0.3 * pace * (slope @ slope):
+        # Also steps back from where the loss overflows.
+        while pace > 1e-6 and not (then := loss(field - pace * slope)) <= now - 0.3 * pace * (slope @ slope):
             pace /= 2
         if pace <= 1e-6:
             break
@@ -178,38 +177,48 @@ def _features_of_labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(bad), pa.array(np.bincount(inverse, minlength=len(found)) - bad)], names=["feature", "bad", "fine"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, marks: int = 4000, least_documents: int = 4, least_odds: float = 12.0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, marks: int = 4000, least_odds: float = 6.0, field_marks: int = 40) -> ToxicityModel:
     """Learn from at most sample_rows labelled documents of each class.
 
-    marks: the most features that are kept, by strength. A feature marks a
-    token if at least least_documents toxic documents have it and it is
-    least_odds times as frequent there. Without toxic documents every text
-    scores near 0.
+    Documents that begin alike count once, as copies would make chance words look
+    telling. Two thirds choose the features that mark a token: those surely
+    least_odds times as frequent in toxic documents, and of these the marks
+    strongest. The others, in which chance marks are as rare as in new texts,
+    calibrate the score. The field is fitted to the sampled texts with at most
+    field_marks marked words, and then scores all texts. Without toxic documents
+    every text scores near 0.
     """
-    sample = stored(labelled_sample(docs, labels, "toxic", sample_rows), "toxic_sample")
-    sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    share = {r["label"]: r["count"] for r in labels.groupBy(F.col("toxic").cast("int").alias("label")).count().collect()}
+    beginning = F.substring("text", 1, 40)
+    drawn = labelled_sample(docs, labels, "toxic", sample_rows).withColumn("part", F.pmod(F.xxhash64(beginning), F.lit(3)))
+    sample = stored(drawn.withColumn("beginning", beginning).dropDuplicates(["label", "beginning"]).drop("beginning"), "toxic_sample")
+    sizes = {r["label"]: r["count"] for r in sample.filter("part < 2").groupBy("label").count().collect()}
     bad, fine = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not fine:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(5), np.array([8.0 if bad else -8.0, 0, 0]))
-    counts = map_batches(sample.select("label", "text"), _features_of_labelled, "feature long, bad long, fine long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("fine").alias("fine"))
-    odds = (F.col("bad") / bad) / ((F.col("fine") + 0.3) / fine)
-    chosen = counts.filter((F.col("bad") >= least_documents) & (odds >= least_odds)).select("feature", F.log(odds).alias("strength"))
+    counts = map_batches(sample.filter("part < 2").select("label", "text"), _features_of_labelled, "feature long, bad long, fine long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("fine").alias("fine"))
+    # A standard error below what was counted, so that a few chance meetings aren't enough.
+    odds = (F.greatest(F.col("bad") - F.sqrt("bad"), F.lit(0.01)) / bad) / ((F.col("fine") + 1) / fine)
+    chosen = counts.filter(odds >= least_odds).select("feature", F.log(odds).alias("strength"))
     chosen = chosen.orderBy(F.desc("strength"), "feature").limit(marks).toPandas()
     keys = chosen.feature.to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(keys)
     model = ToxicityModel(keys[order], chosen.strength.to_numpy()[order], np.zeros(5), np.zeros(3))
-    found = map_batches(sample.select("label", "text"), _marked(model), "label int, words long, positions array<long>, strengths array<double>").toPandas()
+    found = map_batches(sample.select("label", "text", "part"), _marked(model), "label int, part long, words long, positions array<long>, strengths array<double>").toPandas()
     count = found.positions.map(len).to_numpy()
     text = np.repeat(np.arange(len(found)), count)
     layout = _layout(text, np.concatenate(found.positions.to_list()).astype(np.int64), np.concatenate(found.strengths.to_list()), found.words.to_numpy())
     y = found.label.to_numpy()
-    brief = count <= TRAINING_MARKS
+    brief = count <= field_marks
     width = int(count[brief].max(initial=0))
     small = tuple(x[brief][:, :width] if x.ndim == 2 else x[brief] for x in layout)
     model.field = fit_field((y[brief] == 1)[:, None] & small[0], small)
-    weights = np.array([share[v] / sizes[v] for v in y.tolist()])
-    model.beta = fit_logistic(_evidence(marginals(model.field, *layout)), y, weights * len(y) / weights.sum(), ridge=1e-2)
+    unseen = found.part.to_numpy() == 2
+    if len(set(y[unseen].tolist())) < 2:
+        unseen[:] = True
+    share = label_counts(labels, "toxic")
+    weights = np.array([share[v] / (y[unseen] == v).sum() for v in y[unseen].tolist()])
+    evidence = _evidence(marginals(model.field, *layout))[unseen]
+    model.beta = fit_logistic(evidence, y[unseen], weights * len(weights) / weights.sum(), ridge=1e-2)
     return model
 
 
@@ -225,11 +234,12 @@ def _marked(model: ToxicityModel):
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("label").slice(words.first, len(words)),
+                        batch.column("part").slice(words.first, len(words)),
                         pa.array(np.diff(words.bounds)),
                         pa.ListArray.from_arrays(edges, pa.array(at - words.bounds[text])),
                         pa.ListArray.from_arrays(edges, pa.array(strength)),
                     ],
-                    names=["label", "words", "positions", "strengths"],
+                    names=["label", "part", "words", "positions", "strengths"],
                 )
 
     return run
