@@ -110,5 +110,7 @@ def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     rows = stored(rows.filter("gone > 0"), "dropped")
     # Where rows repeat an id, only the repeated texts go.
     mixed = rows.filter("stays and n > 1").select(doc_id)
-    once = docs.join(mixed, doc_id, "left_semi").withColumn("_text", normalised(F.col(text))).dropDuplicates([doc_id, "_text"]).drop("_text")
-    return without_listed(docs, doc_id, rows).unionByName(once.select(docs.columns))
+    # Whole rows as one column, whose own columns can have any names.
+    once = docs.join(mixed, doc_id, "left_semi").select(F.struct(*(docs[c] for c in docs.columns)).alias("row"))
+    once = once.select("row", F.col("row")[doc_id].alias("id"), normalised(F.col("row")[text]).alias("words")).dropDuplicates(["id", "words"])
+    return without_listed(docs, doc_id, rows).union(once.select("row.*"))
