@@ -28,12 +28,14 @@ _MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PARTS = re.compile(r"[a-z0-9]+")
 #: Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that stand inside a line of text.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that are text themselves; a part of their class says what they are about, as in "social-history".
+_TEXT = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Elements and parts of class names that mark what is never main text.
 _ASIDE = frozenset("head nav footer aside form dialog menu".split())
 _ASIDE_NAMES = frozenset(
@@ -84,6 +86,8 @@ class PageWeights:
 
 
 def _set_aside(around: frozenset[str]) -> bool:
+    if "header" in around and not _named_main(around):  # the site's, not the article's
+        return True
     return not _ASIDE.isdisjoint(around) or any(name[0] == "." and name[1:] in _ASIDE_NAMES for name in around)
 
 
@@ -137,6 +141,16 @@ def _wrappers(elements: list[Element]) -> set[int]:
     return found
 
 
+def _given_names(tag: str, attributes: str) -> Iterator[str]:
+    """Roles, ids as a whole, and classes, which name containers by their parts."""
+    for attribute, *values in _NAMES.findall(attributes):
+        value = "".join(values).lower()
+        if attribute.lower() == "class":
+            yield from value.split() if tag in _TEXT else _PARTS.findall(value)
+        elif tag not in _TEXT or attribute.lower() != "id":
+            yield value
+
+
 def pieces(page: str) -> list[Piece]:
     """The page's text in order, without comments, scripts, styles and the like."""
     elements = [Element("", frozenset(), 0)]
@@ -179,8 +193,7 @@ def pieces(page: str) -> list[Piece]:
                         break
             names = {name}
             if found[4]:
-                for given in _NAMES.findall(found[4]):
-                    names.update("." + part for part in _PARTS.findall("".join(given).lower()))
+                names.update("." + given for given in _given_names(name, found[4]))
             elements.append(Element(name, frozenset(names), open_tags[-1]))
             open_tags.append(len(elements) - 1)
     if at < len(page):
@@ -213,7 +226,7 @@ def main_text(page: str, weights: PageWeights) -> str:
     fresh = True
     for piece in found[slice(*region)]:
         fresh = fresh or piece.new_block
-        if known[piece.around] > 0:
+        if not _set_aside(piece.around):
             if fresh:
                 blocks.append([])
                 fresh = False
@@ -231,8 +244,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if any(_named_main(p.around) for p in found):
                 for piece in found:
                     words = len(piece.text.split())
-                    inside = _named_main(piece.around) and not _set_aside(piece.around)
-                    for name in ("", *piece.around):
+                    aside = _set_aside(piece.around)
+                    inside = _named_main(piece.around) and not aside
+                    # The list in a menu says nothing against lists.
+                    telling = [n for n in piece.around if _set_aside(frozenset((n,)))] if aside else piece.around
+                    for name in ("", *telling):
                         counts[name][inside] += words
         rows = [(name, *n) for name, n in counts.items()] or [("", 0, 0)]
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=["name", "outside", "inside"])
