@@ -15,6 +15,7 @@ from helpers import facts, subjects, ts
 from vitalwave import schemas
 from vitalwave.operators import hrv, insights, performance, recovery, segments, stress, usage, zones
 from vitalwave.operators.cohort import cohort_comparison
+from vitalwave.operators.moments import minute_moments
 from vitalwave.operators.ordering import with_neighbours
 from vitalwave.operators.sessions import build_sessions
 from vitalwave.sources.subjects import prepare_subjects
@@ -151,7 +152,7 @@ def test_cohort_session_length_is_row_weighted(spark):
     m = feature_rows(facts(spark, rows))
     empty_stress = spark.createDataFrame([], "subject_id string, stress_index double, eda_change_pct double, hr_change_pct double")
     empty_hrv = spark.createDataFrame([], "subject_id string, rmssd double, sdnn double, recovery_status string")
-    r = cohort_comparison(m, subjects(spark, [("S01", 30)]), empty_stress, empty_hrv).collect()[0]
+    r = cohort_comparison(minute_moments(m), subjects(spark, [("S01", 30)]), empty_stress, empty_hrv).collect()[0]
     assert r.avg_session_duration_min == pytest.approx(14.0)
 
 
@@ -169,7 +170,7 @@ def test_scores_without_data(spark):
     empty_zone = spark.createDataFrame([], "session_id string, training_zone string, minutes_in_zone double, total_effort_points double")
     empty_stress = spark.createDataFrame([], "session_id string, stress_index double, stress_state string")
     empty_hrv = spark.createDataFrame([], "session_id string, rmssd double, sdnn double")
-    got = {r.session_type: r.performance_score for r in performance.session_performance(sess, subjects(spark, [("S01", 30)]), m, empty_zone, empty_stress, empty_hrv).collect()}
+    got = {r.session_type: r.performance_score for r in performance.session_performance(sess, subjects(spark, [("S01", 30)]), minute_moments(m), empty_zone, empty_stress, empty_hrv).collect()}
     assert got == {"AEROBIC": None, "STRESS": 100.0}
 
 

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from vitalwave.plans import jobs
-from vitalwave.plans.inputs import StudyInputs
+from vitalwave.plans.inputs import SummedInputs
 from vitalwave.schemas import INPUTS
 from vitalwave.streaming import jobs as stream_jobs
 
@@ -21,7 +21,7 @@ def folder(data_dir):
 
 
 def test_stage_metrics_match_brute_force(spark, folder):
-    s = StudyInputs(spark, folder)
+    s = SummedInputs(spark, folder)
     stages = jobs._stages(s).toPandas()
     facts = s.facts.select("session_id", "measurement_id", "measurement_timestamp", "signal_type", "value").toPandas()
     got = jobs.session_stage_metrics(spark, folder).toPandas().set_index(["session_id", "stage_order"])

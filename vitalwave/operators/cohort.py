@@ -13,19 +13,19 @@ def _r1(c: F.Column) -> F.Column:
     return round_half_away(c, 1)
 
 
-def cohort_comparison(m: DataFrame, subjects: DataFrame, stress: DataFrame, hrv: DataFrame) -> DataFrame:
+def cohort_comparison(moments: DataFrame, subjects: DataFrame, stress: DataFrame, hrv: DataFrame) -> DataFrame:
     """Per cohort: coverage, session length, stress response and HRV.
 
-    Facts are aggregated per session before they meet the subject table, so
-    the join sees one row per session rather than one per sample. The mean
+    ``moments`` are the facts' minute moments. They are summed per session
+    before they meet the subject table, so the join sees one row per session. The mean
     session length is weighted by rows: sum(rows x whole minutes) / rows.
     """
     cohorts = subjects.select("subject_id", "cohort")
-    per_session = m.groupBy("session_id", "subject_id").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_if(F.col("signal_type") == "HR").alias("_hr_rows"),
-        F.count_if(F.col("signal_type") == "EDA").alias("_eda_rows"),
-        whole_minutes(F.min("measurement_timestamp"), F.max("measurement_timestamp")).alias("_minutes"),
+    per_session = moments.groupBy("session_id", "subject_id").agg(
+        F.sum("row_count").alias("_rows"),
+        F.sum(F.when(F.col("signal_type") == "HR", F.col("row_count")).otherwise(0)).alias("_hr_rows"),
+        F.sum(F.when(F.col("signal_type") == "EDA", F.col("row_count")).otherwise(0)).alias("_eda_rows"),
+        whole_minutes(F.min("first_time"), F.max("last_time")).alias("_minutes"),
     )
     rows = F.sum("_rows")
     facts = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalwave.functions.numeric import round_half_away, safe_div
+from vitalwave.operators.moments import merged_deviation, merged_mean
 from vitalwave.schemas import EXERCISE_TYPES
 
 
@@ -16,25 +17,25 @@ def _r1(c: F.Column) -> F.Column:
 def session_performance(
     sessions: DataFrame,
     subjects: DataFrame,
-    m: DataFrame,
+    moments: DataFrame,
     zone_summary: DataFrame,
     stress: DataFrame,
     hrv: DataFrame,
 ) -> DataFrame:
     """Heart rate, effort, stress and HRV per session with one score.
 
-    Each source is aggregated to one row per session first, then joined on
-    session_id; nothing per-sample crosses a join. Exercise sessions score
+    ``moments`` are the facts' minute moments. Each source is aggregated to one
+    row per session first, then joined on session_id. Exercise sessions score
     min(100, points/2 + max HR %/2), NULL without heart rate; STRESS sessions
     score 100 - 100 x mean stress index, 100 without data.
     """
     hr = (
-        m.filter(F.col("signal_type") == "HR")
+        moments.filter(F.col("signal_type") == "HR")
         .groupBy("session_id")
         .agg(
-            F.avg("value").alias("_avg_hr"),
-            F.max("value").alias("_max_hr"),
-            F.stddev_samp("value").alias("_hr_sd"),
+            merged_mean().alias("_avg_hr"),
+            F.max("high").alias("_max_hr"),
+            merged_deviation().alias("_hr_sd"),
         )
     )
     zones = zone_summary.groupBy("session_id").agg(

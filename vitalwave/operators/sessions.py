@@ -18,17 +18,21 @@ def distinct_issues(issues: DataFrame) -> DataFrame:
     return issues.select("subject_id", "session_type", "issue").dropDuplicates(["subject_id", "session_type"])
 
 
-def build_sessions(m: DataFrame, issues: DataFrame | None = None) -> DataFrame:
+def build_sessions(
+    m: DataFrame, issues: DataFrame | None = None, first: str = "measurement_timestamp", last: str = "measurement_timestamp"
+) -> DataFrame:
     """One session row per session id over all of its rows, any date.
 
+    ``m`` has single samples, or rows that span the time from ``first`` to ``last``.
+
     The aggregate is keyed by session and combines map-side; the issue lookup
     is one row per (subject, session type) and joins after the aggregate.
     """
     s = m.groupBy("session_id").agg(
         F.min("subject_id").alias("subject_id"),
         F.min("session_type").alias("session_type"),
-        F.min("measurement_timestamp").alias("session_start_time"),
-        F.max("measurement_timestamp").alias("session_end_time"),
+        F.min(first).alias("session_start_time"),
+        F.max(last).alias("session_end_time"),
     )
     if issues is not None:
         notes = distinct_issues(issues).filter(F.col("issue").isin(ON_REQUEST)).withColumnRenamed(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitalwave import schemas
 from vitalwave.operators import hrv, performance, sessions, stress, zones
+from vitalwave.operators.moments import minute_moments
 from vitalwave.plans.ingest import run_ingest
 from vitalwave.session import fresh_shared_dir
 from vitalwave.sinks.storage import materialize
@@ -54,7 +55,7 @@ def process_new_recordings(
     return performance.session_performance(
         new(all_sessions),
         subjects,
-        new_facts,
+        minute_moments(new_facts),
         zones.session_zone_summary(zones.exercise_zones(new_facts, subjects)),
         new(scored),
         hrv.hrv_metrics(new_facts),

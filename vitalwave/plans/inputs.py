@@ -9,15 +9,19 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalwave.operators import hrv as hrv_ops
+from vitalwave.operators import moments as moment_ops
 from vitalwave.operators import recovery as recovery_ops
 from vitalwave.operators import sessions as session_ops
 from vitalwave.operators import stress as stress_ops
 from vitalwave.operators import zones as zone_ops
-from vitalwave.session import use_utc
+from vitalwave.functions.time import ts_lit
+from vitalwave.session import fresh_shared_dir, use_utc
+from vitalwave.sinks.storage import materialize
 from vitalwave.sources.subjects import prepare_subjects
-from vitalwave.sources.tables import feature_rows, read_ordered, read_table
+from vitalwave.sources.tables import FEATURE_SINCE, feature_rows, read_ordered, read_table
 
 
 class StudyInputs:
@@ -107,3 +111,45 @@ class StudyInputs:
     @cached_property
     def recovery(self) -> DataFrame:
         return recovery_ops.recovery_time(self.timeline_after_peak)
+
+
+class SummedInputs(StudyInputs):
+    """The same layers, for jobs that combine several of them.
+
+    The facts are read twice, whatever the number of layers: once for the
+    minute moments of all signals, and once for the single samples of heart
+    rate and beats, one row in a hundred or fewer. Both are stored in the shared
+    folder, and every layer starts from them.
+    """
+
+    @cached_property
+    def all_moments(self) -> DataFrame:
+        return materialize(moment_ops.minute_moments(self.measurements), fresh_shared_dir(self.spark, "minute_moments"))
+
+    @cached_property
+    def moments(self) -> DataFrame:
+        """Minute moments of the feature rows."""
+        return self.all_moments.filter(F.col("window_start") >= ts_lit(FEATURE_SINCE))
+
+    @cached_property
+    def pulse(self) -> DataFrame:
+        """Feature rows of heart rate and beat intervals."""
+        rows = self.facts.filter(F.col("signal_type").isin("HR", "IBI"))
+        columns = ["subject_id", "session_id", "session_type", "measurement_timestamp", "signal_type", "value"]
+        return materialize(rows.select(*columns), fresh_shared_dir(self.spark, "pulse"))
+
+    @cached_property
+    def sessions(self) -> DataFrame:
+        return session_ops.build_sessions(self.all_moments, self.issues, "first_time", "last_time")
+
+    @cached_property
+    def minutes(self) -> DataFrame:
+        return moment_ops.signals_by_minute(self.moments)
+
+    @cached_property
+    def paired_beats(self) -> DataFrame:
+        return hrv_ops.paired_beats(self.pulse)
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        return zone_ops.exercise_zones(self.pulse, self.subjects)

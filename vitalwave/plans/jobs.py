@@ -22,7 +22,7 @@ from vitalwave.operators import repair, responses, usage
 from vitalwave.operators import sessions as session_ops
 from vitalwave.operators import stages as stage_ops
 from vitalwave.plans import deliveries, ingest, reports
-from vitalwave.plans.inputs import StudyInputs
+from vitalwave.plans.inputs import StudyInputs, SummedInputs
 from vitalwave.sinks import star, storage
 from vitalwave.sources import raw_files
 from vitalwave.functions.time import minus_days, ts_lit
@@ -59,6 +59,11 @@ def _inputs(spark: SparkSession, root: str) -> StudyInputs:
     return StudyInputs(spark, root)
 
 
+def _summed(spark: SparkSession, root: str) -> SummedInputs:
+    """For jobs that combine several layers of the facts."""
+    return SummedInputs(spark, root)
+
+
 # Quality
 
 
@@ -112,11 +117,11 @@ def signal_minutes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subject_baselines(spark: SparkSession, root: str) -> DataFrame:
-    return _inputs(spark, root).baselines
+    return _summed(spark, root).baselines
 
 
 def stress_indicators(spark: SparkSession, root: str) -> DataFrame:
-    return _inputs(spark, root).stress
+    return _summed(spark, root).stress
 
 
 def exercise_zones(spark: SparkSession, root: str) -> DataFrame:
@@ -186,28 +191,28 @@ def recovery_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stress_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return _inputs(spark, root).timeline
+    return _summed(spark, root).timeline
 
 
 def stress_patterns(spark: SparkSession, root: str) -> DataFrame:
-    return _inputs(spark, root).patterns
+    return _summed(spark, root).patterns
 
 
 def stress_profile_summary(spark: SparkSession, root: str) -> DataFrame:
-    return stress_ops.stress_profile_summary(_inputs(spark, root).patterns)
+    return stress_ops.stress_profile_summary(_summed(spark, root).patterns)
 
 
 def high_reactors(spark: SparkSession, root: str) -> DataFrame:
-    return insights.high_reactors(_inputs(spark, root).patterns)
+    return insights.high_reactors(_summed(spark, root).patterns)
 
 
 def stress_upsell(spark: SparkSession, root: str) -> DataFrame:
-    s = _inputs(spark, root)
+    s = _summed(spark, root)
     return insights.stress_upsell(s.patterns, s.table("program_members"))
 
 
 def top_stress_moments(spark: SparkSession, root: str) -> DataFrame:
-    return insights.top_stress_moments(_inputs(spark, root).stress)
+    return insights.top_stress_moments(_summed(spark, root).stress)
 
 
 # Segments, cohorts, sessions
@@ -222,40 +227,40 @@ def _segments(s: StudyInputs) -> DataFrame:
 
 
 def subject_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return _profiles(_inputs(spark, root))
+    return _profiles(_summed(spark, root))
 
 
 def user_segments(spark: SparkSession, root: str) -> DataFrame:
-    return _segments(_inputs(spark, root)).select(*SEGMENT_COLUMNS)
+    return _segments(_summed(spark, root)).select(*SEGMENT_COLUMNS)
 
 
 def segment_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return segment_ops.segment_distribution(_segments(_inputs(spark, root)))
+    return segment_ops.segment_distribution(_segments(_summed(spark, root)))
 
 
 def segment_features(spark: SparkSession, root: str) -> DataFrame:
-    return segment_ops.segment_features(_segments(_inputs(spark, root)))
+    return segment_ops.segment_features(_segments(_summed(spark, root)))
 
 
 def cohort_comparison(spark: SparkSession, root: str) -> DataFrame:
-    s = _inputs(spark, root)
-    return cohort_ops.cohort_comparison(s.facts, s.subjects, s.stress, s.hrv)
+    s = _summed(spark, root)
+    return cohort_ops.cohort_comparison(s.moments, s.subjects, s.stress, s.hrv)
 
 
-def _performance(s: StudyInputs) -> DataFrame:
-    return perf_ops.session_performance(s.sessions, s.subjects, s.facts, s.zone_summary, s.stress, s.hrv)
+def _performance(s: SummedInputs) -> DataFrame:
+    return perf_ops.session_performance(s.sessions, s.subjects, s.moments, s.zone_summary, s.stress, s.hrv)
 
 
 def session_performance(spark: SparkSession, root: str) -> DataFrame:
-    return _performance(_inputs(spark, root))
+    return _performance(_summed(spark, root))
 
 
 def top_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return perf_ops.top_sessions(_performance(_inputs(spark, root)))
+    return perf_ops.top_sessions(_performance(_summed(spark, root)))
 
 
 def effort_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return perf_ops.effort_leaderboard(_performance(_inputs(spark, root)))
+    return perf_ops.effort_leaderboard(_performance(_summed(spark, root)))
 
 
 def session_effort_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -472,7 +477,7 @@ def scan_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stress_profile_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    return reports.stress_profile_report(_inputs(spark, root), target or fresh_shared_dir(spark, "stress_profile_report"))
+    return reports.stress_profile_report(_summed(spark, root), target or fresh_shared_dir(spark, "stress_profile_report"))
 
 
 def recovery_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -480,7 +485,7 @@ def recovery_report(spark: SparkSession, root: str, target: str | None = None) -
 
 
 def segment_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    return reports.segment_report(_inputs(spark, root), target or fresh_shared_dir(spark, "segment_report"))
+    return reports.segment_report(_summed(spark, root), target or fresh_shared_dir(spark, "segment_report"))
 
 
 def usage_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -489,41 +494,41 @@ def usage_report(spark: SparkSession, root: str, target: str | None = None) -> D
 
 
 def refresh_derived_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    return reports.refresh_derived_tables(_inputs(spark, root), target or fresh_shared_dir(spark, "derived"))
+    return reports.refresh_derived_tables(_summed(spark, root), target or fresh_shared_dir(spark, "derived"))
 
 
 # Protocol stages
 
 
-def _stages(s: StudyInputs) -> DataFrame:
+def _stages(s: SummedInputs) -> DataFrame:
     # Stage bounds come from in-window samples, so a device clock stuck in
     # 1970 cannot stretch a session over decades.
-    spans = session_ops.build_sessions(s.facts, s.issues)
+    spans = session_ops.build_sessions(s.moments, s.issues, "first_time", "last_time")
     return stage_ops.session_stages(s.table("button_tags"), spans, s.table("protocol_stages"))
 
 
-def _stored_stages(s: StudyInputs) -> DataFrame:
+def _stored_stages(s: SummedInputs) -> DataFrame:
     # The stage table is a few rows per session and feeds several branches;
     # writing it once to the shared folder computes it once and cuts lineage.
     return storage.materialize(_stages(s), path=fresh_shared_dir(s.spark, "session_stages"))
 
 
 def session_stages(spark: SparkSession, root: str) -> DataFrame:
-    return _stages(_inputs(spark, root))
+    return _stages(_summed(spark, root))
 
 
 def session_stage_metrics(spark: SparkSession, root: str) -> DataFrame:
-    s = _inputs(spark, root)
+    s = _summed(spark, root)
     return _stage_metrics(s)
 
 
-def _stage_metrics(s: StudyInputs) -> DataFrame:
+def _stage_metrics(s: SummedInputs) -> DataFrame:
     return stage_ops.session_stage_metrics(s.facts, _stored_stages(s), s.subjects, s.baselines, s.stress, s.table("stress_ratings"))
 
 
 def build_star_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Store the six base tables, and tell how many rows each got and refused."""
-    s = _inputs(spark, root)
+    s = _summed(spark, root)
     sources = {
         "dim_subjects": s.subjects,
         "dim_sessions": s.sessions,
@@ -543,14 +548,14 @@ def _stored_stress(s: StudyInputs) -> DataFrame:
 
 
 def stress_validation(spark: SparkSession, root: str) -> DataFrame:
-    s = _inputs(spark, root)
+    s = _summed(spark, root)
     return responses.stress_validation(s.stress, s.table("stress_ratings"))
 
 
 def stress_model(spark: SparkSession, root: str) -> DataFrame:
-    s = _inputs(spark, root)
+    s = _summed(spark, root)
     return responses.stress_model(_stored_stress(s), s.table("stress_ratings"))
 
 
 def unusual_responses(spark: SparkSession, root: str) -> DataFrame:
-    return responses.unusual_responses(_stored_stress(_inputs(spark, root)))
+    return responses.unusual_responses(_stored_stress(_summed(spark, root)))

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalwave.operators import hrv as hrv_ops
 from vitalwave.operators import quality
 from vitalwave.operators import recovery as recovery_ops
 from vitalwave.operators import segments as segment_ops
@@ -21,7 +20,7 @@ from vitalwave.operators import usage
 from vitalwave.operators import zones as zone_ops
 from vitalwave.operators.cohort import cohort_comparison
 from vitalwave.operators.performance import session_performance
-from vitalwave.plans.inputs import StudyInputs
+from vitalwave.plans.inputs import StudyInputs, SummedInputs
 from vitalwave.sinks.storage import materialize
 
 
@@ -29,7 +28,7 @@ def _store(out_dir: str, name: str, df: DataFrame) -> DataFrame:
     return materialize(df, path=f"{out_dir.rstrip('/')}/{name}")
 
 
-def stress_profile_report(s: StudyInputs, out_dir: str) -> DataFrame:
+def stress_profile_report(s: SummedInputs, out_dir: str) -> DataFrame:
     """Facts to minute signals, baselines, indicators, timeline, patterns and
     the per-profile summary; stores the indicator and pattern tables."""
     minutes = _store(out_dir, "derived_signal_minutes", s.minutes)
@@ -51,7 +50,7 @@ def recovery_report(s: StudyInputs, out_dir: str) -> DataFrame:
     return recovery_ops.recovery_summary(recovery)
 
 
-def segment_report(s: StudyInputs, out_dir: str) -> DataFrame:
+def segment_report(s: SummedInputs, out_dir: str) -> DataFrame:
     """Zone summary, HRV and stress rolled into profiles and segments; stores
     the HRV and user segment tables."""
     zone_summary = _store(out_dir, "session_zone_summary", s.zone_summary)
@@ -94,22 +93,21 @@ DERIVED_ORDER = [
 ]
 
 
-def refresh_derived_tables(s: StudyInputs, out_dir: str) -> DataFrame:
+def refresh_derived_tables(s: SummedInputs, out_dir: str) -> DataFrame:
     """Rebuild every derived and analytics table in dependency order,
     replacing each whole; returns each table's name and stored rows."""
     t: dict[str, DataFrame] = {}
-    # The dimensions are stored first: the session table is a full pass over
-    # the facts, and every later layer reads the stored copy instead.
+    # The dimensions are stored first, and every later layer reads the stored copies.
     subjects = t["dim_subjects"] = _store(out_dir, "dim_subjects", s.subjects)
     sessions = t["dim_sessions"] = _store(out_dir, "dim_sessions", s.sessions)
     t["vw_data_quality_report"] = _store(out_dir, "vw_data_quality_report", quality.data_quality_report(s.facts, s.catalog))
-    t["derived_hrv_metrics"] = _store(out_dir, "derived_hrv_metrics", hrv_ops.hrv_metrics(s.facts))
-    minutes = t["derived_signal_minutes"] = _store(out_dir, "derived_signal_minutes", stress_ops.signal_minutes(s.facts))
+    t["derived_hrv_metrics"] = _store(out_dir, "derived_hrv_metrics", s.hrv)
+    minutes = t["derived_signal_minutes"] = _store(out_dir, "derived_signal_minutes", s.minutes)
     baselines = stress_ops.subject_baselines(minutes, sessions)
     t["derived_stress_indicators"] = _store(
         out_dir, "derived_stress_indicators", stress_ops.stress_indicators(minutes, baselines)
     )
-    t["derived_exercise_zones"] = _store(out_dir, "derived_exercise_zones", zone_ops.exercise_zones(s.facts, subjects))
+    t["derived_exercise_zones"] = _store(out_dir, "derived_exercise_zones", zone_ops.exercise_zones(s.pulse, subjects))
     t["session_zone_summary"] = _store(
         out_dir, "session_zone_summary", zone_ops.session_zone_summary(t["derived_exercise_zones"])
     )
@@ -126,12 +124,12 @@ def refresh_derived_tables(s: StudyInputs, out_dir: str) -> DataFrame:
     profiles = segment_ops.subject_profiles(t["session_zone_summary"], t["derived_hrv_metrics"], stress)
     t["analytics_user_segments"] = _store(out_dir, "analytics_user_segments", segment_ops.user_segments(subjects, profiles))
     t["analytics_cohort_comparison"] = _store(
-        out_dir, "analytics_cohort_comparison", cohort_comparison(s.facts, subjects, stress, t["derived_hrv_metrics"])
+        out_dir, "analytics_cohort_comparison", cohort_comparison(s.moments, subjects, stress, t["derived_hrv_metrics"])
     )
     t["analytics_session_performance"] = _store(
         out_dir,
         "analytics_session_performance",
-        session_performance(sessions, subjects, s.facts, t["session_zone_summary"], stress, t["derived_hrv_metrics"]),
+        session_performance(sessions, subjects, s.moments, t["session_zone_summary"], stress, t["derived_hrv_metrics"]),
     )
     parts = [
         t[name].agg(F.count(F.lit(1)).alias("row_count")).select(
