@@ -8,6 +8,7 @@ of storage and per TiB scanned.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,30 +31,74 @@ def _selects(jobs: DataFrame) -> DataFrame:
 
 
 def table_stats(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
-    """Name, type, rows and MiB of stored Parquet tables, read from storage.
+    """Name, type, rows, size and layout of stored Parquet tables.
 
-    ``tables`` maps a name to its folder or file. Rows and bytes come from the
-    files' own metadata (``_metadata.file_path`` and ``file_size``); no data
-    column is read.
+    ``tables`` maps a name to its folder or file; see :func:`_stored_stats`.
     """
-    parts = []
-    for name, path in sorted(tables.items()):
-        files = spark.read.parquet(path).select(
-            F.col("_metadata.file_path").alias("_f"), F.col("_metadata.file_size").alias("_size")
-        )
-        per_file = files.groupBy("_f").agg(F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_bytes"))
-        parts.append(
-            per_file.agg(F.sum("_rows").alias("row_count"), F.sum("_bytes").alias("size_bytes")).select(
-                F.lit(name).alias("table_name"),
-                F.lit("TABLE").alias("table_type"),
-                F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
-                F.coalesce(F.col("size_bytes"), F.lit(0)).cast("long").alias("size_bytes"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("size_mib", F.col("size_bytes") / F.lit(1024.0 * 1024.0)).orderBy("table_name")
+    parts = [_stored_stats(spark.read.parquet(path), name, "TABLE", 0) for name, path in sorted(tables.items())]
+    return reduce(DataFrame.unionByName, parts).orderBy("table_name")
+
+
+def catalog_stats(spark: SparkSession, database: str | None = None) -> DataFrame:
+    """The same figures for every table and view that the session's catalog lists.
+
+    Types and bucketing come from the catalog. A view has NULL rows and no bytes.
+    Tables have to be stored as files. An empty catalog gives an empty result.
+    """
+    parts = [_no_stats(spark).limit(0)]
+    for t in spark.catalog.listTables(database):
+        path = ".".join(f"`{part}`" for part in [*(t.namespace or []), t.name])
+        if t.tableType in ("VIEW", "TEMPORARY"):
+            parts.append(_no_stats(spark).withColumns({"table_name": F.lit(t.name), "table_type": F.lit("VIEW")}))
+        else:
+            kind = "EXTERNAL" if t.tableType == "EXTERNAL" else "TABLE"
+            buckets = sum(c.isBucket for c in spark.catalog.listColumns(path))
+            parts.append(_stored_stats(spark.table(path), t.name, kind, buckets))
+    return reduce(DataFrame.unionByName, parts).orderBy("table_name")
+
+
+def _stored_stats(table: DataFrame, name: str, table_type: str, clustering: int) -> DataFrame:
+    """One row for a table of files, from the files' own metadata; no data column is read.
+
+    ``partitioning_type`` is DAY where folders are named by date, VALUE for other
+    partition folders, and NULL without any.
+    """
+    file = F.col("_metadata.file_path")
+    per_file = table.select(file.alias("_f"), F.col("_metadata.file_size").alias("_size")).groupBy("_f").agg(
+        F.count(F.lit(1)).alias("_rows"), F.max("_size").alias("_bytes")
+    )
+    by_day = F.col("_f").rlike(r"/[^/=]+=\d{4}-\d{2}-\d{2}/")
+    kind = F.when(by_day, F.lit("DAY")).when(F.col("_f").rlike(r"/[^/=]+=[^/]*/[^/]+$"), F.lit("VALUE"))
+    size = F.coalesce(F.sum("_bytes"), F.lit(0)).cast("long")
+    return per_file.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
+        size.alias("size_bytes"),
+        (size / F.lit(1024.0 * 1024.0)).alias("size_mib"),
+        F.min(kind).alias("partitioning_type"),
+    ).select(
+        F.lit(name).alias("table_name"),
+        F.lit(table_type).alias("table_type"),
+        "row_count",
+        "size_bytes",
+        "size_mib",
+        "partitioning_type",
+        F.lit(False).alias("require_partition_filter"),  # no table of files can ask for one
+        F.lit(clustering).alias("num_clustering_fields"),
+    )
+
+
+def _no_stats(spark: SparkSession) -> DataFrame:
+    """One row of figures for something that stores nothing itself."""
+    return spark.range(1).selectExpr(
+        "'' AS table_name",
+        "'' AS table_type",
+        "CAST(NULL AS bigint) AS row_count",
+        "0L AS size_bytes",
+        "0D AS size_mib",
+        "CAST(NULL AS string) AS partitioning_type",
+        "false AS require_partition_filter",
+        "0 AS num_clustering_fields",
+    )
 
 
 def category(name: F.Column) -> F.Column:

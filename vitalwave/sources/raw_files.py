@@ -39,12 +39,13 @@ _ROW_KEYS = ["subject_id", "session_id", "session_type", "signal_file", "start_t
 def read_sensor_tree(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.csv`` under ``root`` as (path, body, modified_at).
 
-    Uses the whole-file text source, so each file is one row. Zero-byte files
-    give no row here; :func:`dataset_inventory` needs a listing for those.
+    Uses the whole-file text source, so each file is one row. Spark's sources
+    read no zero-byte files, though their listing has them: those get an empty
+    body and no modification time.
     """
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
+    tree = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+    files = (
+        spark.read.options(**tree)
         .text(root, wholetext=True)
         .select(
             F.col("_metadata.file_path").alias("path"),
@@ -52,6 +53,13 @@ def read_sensor_tree(spark: SparkSession, root: str) -> DataFrame:
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )
     )
+    # The binary source opens no file for its path alone.
+    listing = spark.read.format("binaryFile").options(**tree).load(root)
+    # Local paths start with file:/// here and with file:/ in the file metadata.
+    names = [(name.replace("file:///", "file:/", 1),) for name in listing.inputFiles()]
+    names = spark.createDataFrame(names, "path string")
+    empty = names.join(listing.select(F.col("_metadata.file_path").alias("path")), "path", "left_anti")
+    return files.unionByName(empty.select("path", F.lit("").alias("body"), F.lit(None).cast("timestamp").alias("modified_at")))
 
 
 def spread_files(files: DataFrame, partitions: int | None = None) -> DataFrame:
