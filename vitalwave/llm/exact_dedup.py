@@ -2,9 +2,10 @@
 
 The index has one entry for each distinct hash of a normalised text. Its
 directory starts with one bucket and doubles until no bucket is overfull, so
-each bucket is a range of hash values that one task can own. Texts under one
-hash are chained and told apart by their bytes. Everything is built-in column
-functions.
+each bucket is a range of hash values that one task can own. The directory sends
+each possible copy to its bucket's owner, which chains the texts under one hash and
+tells them apart by their bytes. Buckets with very many copies have several owners.
+Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from vitalwave.llm.storage import stored
 
 #: Entries that a bucket holds before it is split.
 BUCKET_ENTRIES = 8192
+#: Copies that one owner of a bucket takes.
+OWNER_ROWS = 65536
 #: The directory has at most 2**16 slots; a bucket of one slot isn't split.
 MAX_DEPTH = 16
 
@@ -45,13 +48,35 @@ def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataF
     return widest.select("slot", (F.col("slot") - F.col("slot") % F.col("width")).alias("bucket"))
 
 
-def build_index(members: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
-    """One entry a distinct key, stored by bucket: key, first_id, n, bucket."""
-    entries = stored(members.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "entries")
+def build_index(members: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> tuple[DataFrame, DataFrame]:
+    """The stored index, with one entry a distinct key, and its directory.
+
+    Index: key, n (its rows), bucket. Directory: slot, bucket.
+    """
+    entries = stored(members.groupBy("key").agg(F.count("*").alias("n")), "entries")
     # At most 2**16 small rows, whatever the size of the table.
-    owners = F.broadcast(directory(entries, bucket_entries))
-    placed = entries.withColumn("slot", slot_of(F.col("key"))).join(owners, "slot").drop("slot")
-    return stored(placed.repartition("bucket"), "index", partition_by="bucket")
+    slots = stored(directory(entries, bucket_entries), "directory")
+    placed = entries.withColumn("slot", slot_of(F.col("key"))).join(F.broadcast(slots), "slot").drop("slot")
+    return stored(placed, "index"), slots
+
+
+def chain_copies(copies: DataFrame, index: DataFrame, slots: DataFrame, owner_rows: int = OWNER_ROWS) -> DataFrame:
+    """key, text_sha256, keep_id, group_size of each distinct text among possible copies.
+
+    copies: doc_id, key, text. Each goes to an owner of its bucket. A bucket with more
+    than owner_rows copies is dealt to several owners, whose short chains are joined.
+    """
+    load = index.filter("n > 1").groupBy("bucket").agg(F.ceil(F.sum("n") / owner_rows).alias("owners"))
+    # As many rows as the directory has.
+    owned = F.broadcast(slots.join(load, "bucket"))
+    owner = F.pmod(F.xxhash64("doc_id"), F.col("owners"))
+    dealt = copies.withColumn("slot", slot_of(F.col("key"))).join(owned, "slot").select("bucket", owner.alias("owner"), "key", "text", "doc_id")
+    chains = dealt.repartition("bucket", "owner").groupBy("bucket", "owner", "key", "text").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("size"))
+    return (
+        chains.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "size")
+        .groupBy("key", "text_sha256")
+        .agg(F.min("keep_id").alias("keep_id"), F.sum("size").alias("group_size"))
+    )
 
 
 def exact_duplicates(
@@ -72,17 +97,10 @@ def exact_duplicates(
     members = stored(
         texts.select("doc_id", key.alias("key"), F.sha2("text", 256).alias("text_sha256"), F.monotonically_increasing_id().alias("row")), "members"
     )
-    index = build_index(members, bucket_entries)
+    index, slots = build_index(members, bucket_entries)
     repeated = index.filter("n > 1").select("key")
-    # The chain of each repeated key: its distinct texts, compared as bytes.
-    chains = stored(
-        maybe_listed(texts.withColumn("key", key), F.col("key"), repeated)
-        .filter("maybe_listed")
-        .groupBy("key", "text")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "chains",
-    )
+    copies = maybe_listed(texts.withColumn("key", key), F.col("key"), repeated).filter("maybe_listed")
+    chains = stored(chain_copies(copies.select("doc_id", "key", "text"), index, slots), "chains")
     lengths = chains.groupBy("key").agg(F.count("*").alias("texts"))
     single = chains.join(lengths.filter("texts = 1"), "key").select("key", "keep_id", "group_size")
     # Texts that only share their hash: their digests tell the members apart.
