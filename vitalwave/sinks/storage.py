@@ -110,7 +110,7 @@ def materialize(df: DataFrame, path: str | None = None, view: str | None = None)
     if path is None:
         raise ValueError("materialize needs a path or a view name")
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def subjects_csv(subjects: DataFrame, path: str, table_path: str | None = None) -> DataFrame:
