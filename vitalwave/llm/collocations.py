@@ -34,7 +34,7 @@ RANKED = 1 << 15
 #: A tile holds the pairs of this many units with as many words.
 TILE = 1 << 10
 #: Phrases that are counted at once in a task.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 
 _SEEN_BITS = 1 << 27
 _BITMAP_BITS = 1 << 15  # as bitmap_construct_agg makes them
@@ -152,6 +152,7 @@ def _count_phrases(unit: int, sizes: list[int], frequent: dict[int, np.ndarray],
 
         def counted(size: int, chunk: list[list[np.ndarray]]) -> pa.RecordBatch:
             columns = [np.concatenate(parts) for parts in zip(*chunk, strict=True)]
+            chunk.clear()  # the parts would double what the count needs
             phrase = columns[1:]
             first, rest = ranks[unit].of(_unit_hash(phrase[:unit])), ranks[size - unit].of(_unit_hash(phrase[unit:]))
             positions, n = count_pairs(first, rest, _unit_hash(phrase))
