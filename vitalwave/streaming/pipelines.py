@@ -29,15 +29,19 @@ from vitalwave.operators import zones as zone_ops
 from vitalwave.sources.tables import feature_rows
 
 
-def measurement_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+#: Files of a batch hold about so many bytes together, so that a batch's fixed cost is small beside its work.
+BATCH_BYTES = 1 << 30
+
+
+def measurement_stream(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A fact table as a stream of its Parquet files.
 
     ``path`` is one file or a folder of part files; new files in the folder
-    arrive as new batches.
+    arrive as new batches of at most ``batch_bytes``, or of one larger file.
     """
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     store = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schemas.MEASUREMENTS).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schemas.MEASUREMENTS).option("maxBytesPerTrigger", str(batch_bytes))
     if store.getFileStatus(location).isDirectory():
         return reader.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", "true").parquet(path)
     # A stream reads folders, so a single file is picked out of its own by name.
