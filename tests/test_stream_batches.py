@@ -33,3 +33,19 @@ def test_small_files_share_a_batch(spark, scratch, parts):
         pipelines.start_minute_stream(stream, f"{scratch}/{name}", f"{scratch}/{name}-progress").awaitTermination()
         assert len(_batches(f"{scratch}/{name}")) == batches
         assert pipelines.latest_versions(spark, f"{scratch}/{name}", jobs.MINUTE_KEYS).count() == want
+
+
+@pytest.mark.parametrize(
+    ("job", "start", "table"),
+    [("stream_stress_indicators", "start_stress_stream", "measurements")],
+)
+def test_joined_table_is_computed_before_the_batches(spark, data_dir, monkeypatch, job, start, table):
+    begin, joined = getattr(pipelines, start), []
+
+    def watched(stream, static, *args):
+        joined.extend(static.inputFiles())
+        return begin(stream, static, *args)
+
+    monkeypatch.setattr(pipelines, start, watched)
+    assert getattr(jobs, job)(spark, f"{data_dir}/sf0.001").count() > 0
+    assert joined and not [f for f in joined if table in f]

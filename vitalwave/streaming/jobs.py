@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitalwave.operators import stress as stress_ops
-from vitalwave.plans.inputs import StudyInputs
+from vitalwave.plans.inputs import StudyInputs, SummedInputs
 from vitalwave.session import fresh_shared_dir
+from vitalwave.sinks.storage import materialize
 from vitalwave.sources.tables import table_path
 from vitalwave.streaming import pipelines
 
@@ -42,9 +42,10 @@ def stream_signal_minutes(spark: SparkSession, root: str, target: str | None = N
 
 def stream_stress_indicators(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream minutes scored against baselines computed from the stored facts."""
-    s = StudyInputs(spark, root)
+    s = SummedInputs(spark, root)
     run = target or fresh_shared_dir(spark, "stream_stress_indicators")
-    baselines = stress_ops.subject_baselines(s.minutes, s.sessions)
+    # Every batch joins the baselines, so they are computed once and stored.
+    baselines = materialize(s.baselines, fresh_shared_dir(spark, "baselines"))
     q = pipelines.start_stress_stream(_stream(spark, root), baselines, f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
     return pipelines.latest_versions(spark, f"{run}/out", MINUTE_KEYS)
