@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import facts
 from vitalwave.operators.stress import signal_minutes
@@ -49,3 +50,11 @@ def test_joined_table_is_computed_before_the_batches(spark, data_dir, monkeypatc
     monkeypatch.setattr(pipelines, start, watched)
     assert getattr(jobs, job)(spark, f"{data_dir}/sf0.001").count() > 0
     assert joined and not [f for f in joined if table in f]
+
+
+def test_beats_of_a_batch_are_stored_in_one_file_a_bucket(spark, scratch, parts):
+    stream = pipelines.measurement_stream(spark, parts)
+    pipelines.start_hrv_stream(stream, f"{scratch}/beats", f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    stored = spark.read.parquet(f"{scratch}/beats")
+    assert stored.count() == 240
+    assert stored.groupBy("batch", "_bucket").agg(F.count_distinct("_metadata.file_path").alias("files")).filter("files > 1").isEmpty()

@@ -118,17 +118,15 @@ def start_hrv_stream(stream: DataFrame, beats_store: str, out: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch.isEmpty():
-            return
-        (
-            batch.withColumn("_batch", F.lit(batch_id))
-            .write.mode("overwrite")
-            .partitionBy("_bucket")
-            .parquet(f"{beats_store}/batch={batch_id}")
-        )
-        touched = batch.select("subject_id", "session_id", "_bucket").distinct()
+        # The files of a batch are read once, into one file a bucket; the rest starts from those beats.
+        arrived = f"{beats_store}/batch={batch_id}"
+        rows = batch.withColumn("_batch", F.lit(batch_id))
+        rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(arrived)
+        touched = spark.read.schema(rows.schema).parquet(arrived).select("subject_id", "session_id", "_bucket").distinct()
         # At most BEAT_BUCKETS small integers reach the driver.
         buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
+        if not buckets:
+            return
         stored = spark.read.parquet(beats_store).filter(F.col("_bucket").isin(buckets)).drop("_batch", "batch")
         session_beats = stored.join(touched.drop("_bucket"), ["subject_id", "session_id"], "left_semi")
         metrics = hrv_ops.hrv_metrics(session_beats)
