@@ -38,7 +38,7 @@ def test_small_files_share_a_batch(spark, scratch, parts):
 
 @pytest.mark.parametrize(
     ("job", "start", "table"),
-    [("stream_stress_indicators", "start_stress_stream", "measurements")],
+    [("stream_stress_indicators", "start_stress_stream", "measurements"), ("stream_exercise_zones", "start_zone_stream", "subject_info")],
 )
 def test_joined_table_is_computed_before_the_batches(spark, data_dir, monkeypatch, job, start, table):
     begin, joined = getattr(pipelines, start), []

@@ -27,7 +27,9 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_exercise_zones(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     s = StudyInputs(spark, root)
     run = target or fresh_shared_dir(spark, "stream_exercise_zones")
-    q = pipelines.start_zone_stream(_stream(spark, root), s.subjects, f"{run}/out", f"{run}/checkpoint")
+    # Every batch joins the subjects, so the sheet is cleaned once and stored.
+    subjects = materialize(s.subjects, fresh_shared_dir(spark, "subjects"))
+    q = pipelines.start_zone_stream(_stream(spark, root), subjects, f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{run}/out")
 
