@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vitalwave import schemas
 from vitalwave.functions.numeric import nan_to_null
 from vitalwave.operators.quality import flag_quality
+from vitalwave.session import partitions_for
 
 
 def repair_measurements(m: DataFrame) -> DataFrame:
@@ -34,13 +35,15 @@ def usable_stretches(m: DataFrame, catalog: DataFrame, max_gap: float = 2.0) ->
 
     ``m`` is feature rows. A run ends where the next usable instant comes more than
     ``max_gap`` seconds later. Runs are found inside each minute first; only those,
-    about one a minute, are put in order over the whole session.
+    about one a minute, are put in order over the whole session. The facts are counted
+    first, so that they can be dealt to as many tasks as they need.
     """
     sampled = catalog.filter(F.col("sample_rate_hz").isNotNull()).select("signal_type")
     usable = flag_quality(m.join(F.broadcast(sampled), "signal_type", "left_semi"), catalog).filter(F.col("data_quality_flag") == "VALID")
     keys = ["session_id", "signal_type"]
     instants = (
         usable.select(*keys, "subject_id", F.date_trunc("minute", "measurement_timestamp").alias("_minute"), F.unix_micros("measurement_timestamp").alias("_at"))
+        .repartition(partitions_for(m.count()), *keys, "_minute")
         .groupBy(*keys, "_minute", "_at")
         .agg(F.min("subject_id").alias("subject_id"))
     )
