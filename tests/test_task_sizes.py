@@ -6,6 +6,7 @@ import datetime as dt
 
 from vitalwave import schemas, session
 from vitalwave.operators import repair
+from vitalwave.plans import ingest
 
 
 def test_stretches_take_more_tasks_for_more_rows(spark, monkeypatch):
@@ -17,3 +18,13 @@ def test_stretches_take_more_tasks_for_more_rows(spark, monkeypatch):
     found = repair.usable_stretches(spark.createDataFrame(rows, schemas.MEASUREMENTS), catalog)
     assert "14), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
     assert [(r.stretch_number, r.samples, r.gap_before_seconds) for r in found.orderBy("stretch_number").collect()] == [(1, 60, None), (2, 20, 11.0)]
+
+
+def test_loaded_samples_are_sorted_by_more_tasks_for_more_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    body = "1736157600\n1\n" + "\n".join(str(60 + k) for k in range(60))
+    files = spark.createDataFrame([("raw/STRESS/S1/HR.csv", body, dt.datetime(2025, 1, 7))], schemas.INPUTS["sensor_files"])
+    ingest.run_ingest(spark, files, spark.createDataFrame([], schemas.INPUTS["session_issues"]), f"{scratch}/facts", f"{scratch}/sessions")
+    facts = spark.read.parquet(f"{scratch}/facts")
+    assert facts.count() == 60
+    assert len(facts.inputFiles()) == 6

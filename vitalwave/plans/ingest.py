@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from vitalwave import schemas
 from vitalwave.operators.sessions import apply_known_issues, build_sessions
-from vitalwave.session import fresh_shared_dir
+from vitalwave.session import fresh_shared_dir, partitions_for
 from vitalwave.sinks.storage import conform, materialize, write_measurements
 from vitalwave.sources import raw_files
 
@@ -162,7 +162,7 @@ def run_ingest(
         # Only the days of the new samples can hold some of them already.
         same_days = stored.filter(F.col("measurement_date").between(F.lit(first), F.lit(last)))
         rows = rows.join(same_days.select("measurement_id"), "measurement_id", "left_anti")
-    write_measurements(rows, fact_path, mode="append")
+    write_measurements(rows, fact_path, mode="append", partitions=partitions_for(parsed.count()))
     conform(build_sessions(parsed, issues), schemas.SESSIONS).write.mode("append").parquet(sessions_path)
     return report
 
