@@ -6,7 +6,8 @@ import datetime as dt
 
 from vitalwave import schemas, session
 from vitalwave.operators import repair
-from vitalwave.plans import ingest
+from vitalwave.plans import ingest, jobs
+from vitalwave.sources.tables import read_table
 
 
 def test_stretches_take_more_tasks_for_more_rows(spark, monkeypatch):
@@ -28,3 +29,18 @@ def test_loaded_samples_are_sorted_by_more_tasks_for_more_rows(spark, scratch, m
     facts = spark.read.parquet(f"{scratch}/facts")
     assert facts.count() == 60
     assert len(facts.inputFiles()) == 6
+
+
+def test_repaired_facts_are_dealt_out_before_they_are_sorted(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    start = dt.datetime(2025, 1, 6, 10)
+    rows = [(f"m{k % 60}", "S1", "S1_STRESS", start + dt.timedelta(seconds=k), "HR", 70.0, "STRESS", "VALID") for k in range(70)]
+    spark.createDataFrame(rows, schemas.MEASUREMENTS).write.parquet(f"{scratch}/measurements.parquet")
+    plan = repair.repair_measurements(read_table(spark, scratch, "measurements"))._jdf.queryExecution().executedPlan().toString()
+    before_sorting = plan[plan.rindex("Sort [") :]
+    assert "7), REPARTITION_BY_NUM" in before_sorting
+    setting = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    repaired = jobs.repair_measurements(spark, scratch, f"{scratch}/target")
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == setting
+    assert len(repaired.inputFiles()) == 7
+    assert {r.measurement_id: (r.measurement_timestamp - start).seconds for r in repaired.collect()} == {f"m{k % 60}": k for k in range(70)}

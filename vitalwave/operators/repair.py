@@ -17,7 +17,8 @@ def repair_measurements(m: DataFrame) -> DataFrame:
     A row with a value comes before one without, then the latest, then the highest
     value, then the first by subject, session, signal, session type and flag
     (NULL last). That order is total, so the result doesn't depend on the order of
-    the rows, and repairing it again changes nothing. NaN becomes NULL.
+    the rows, and repairing it again changes nothing. NaN becomes NULL. The rows are
+    counted first and dealt to as many tasks as they need before any is sorted.
     """
     texts = ["subject_id", "session_id", "signal_type", "session_type", "data_quality_flag"]
     clean = m.select(*schemas.MEASUREMENTS.fieldNames()).withColumn("value", nan_to_null(F.col("value")))
@@ -27,7 +28,8 @@ def repair_measurements(m: DataFrame) -> DataFrame:
         F.col("value").desc(),
         *(F.col(c).asc_nulls_last() for c in texts),
     )
-    return clean.withColumn("_place", F.row_number().over(best)).filter(F.col("_place") == 1).drop("_place")
+    dealt = clean.repartition(partitions_for(m.count()), "measurement_id")
+    return dealt.withColumn("_place", F.row_number().over(best)).filter(F.col("_place") == 1).drop("_place")
 
 
 def usable_stretches(m: DataFrame, catalog: DataFrame, max_gap: float = 2.0) -> DataFrame:

@@ -27,7 +27,7 @@ from vitalwave.sinks import star, storage
 from vitalwave.sources import raw_files
 from vitalwave.functions.time import minus_days, ts_lit
 from vitalwave.schemas import INPUTS, MEASUREMENTS
-from vitalwave.session import fresh_shared_dir
+from vitalwave.session import fresh_shared_dir, partitions_for, reading_in_tasks
 from vitalwave.sources.tables import table_path
 
 # Reports are produced as of the end of the study window.
@@ -91,8 +91,11 @@ def conform_measurements(spark: SparkSession, root: str, target: str | None = No
 
 def repair_measurements(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """One row per measurement; they become the target's fact table, which is returned."""
-    repaired = repair.repair_measurements(_inputs(spark, root).measurements)
-    stored = storage.replace_measurements(repaired, f"{target or fresh_shared_dir(spark, 'repaired')}/facts")
+    m = _inputs(spark, root).measurements
+    tasks = partitions_for(m.count())
+    path = f"{target or fresh_shared_dir(spark, 'repaired')}/facts"
+    with reading_in_tasks(spark, tasks):
+        stored = storage.replace_measurements(repair.repair_measurements(m), path, tasks)
     return stored.select(*MEASUREMENTS.fieldNames())
 
 

@@ -78,15 +78,16 @@ def write_measurements(m: DataFrame, path: str, mode: str = "append", partitions
     )
 
 
-def replace_measurements(m: DataFrame, path: str) -> DataFrame:
+def replace_measurements(m: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Make ``m`` the whole fact table at ``path`` and read it back.
 
     ``m`` may itself be read from that table: the new facts are a version of their
-    own, and take the place of the old ones once they are complete.
+    own, and take the place of the old ones once they are complete. ``partitions`` is
+    the number of tasks that sort them.
     """
     spark = m.sparkSession
     number, folder = versions.new_version(spark, path)
-    write_measurements(m, f"{path.rstrip('/')}/{folder}", mode="errorifexists")
+    write_measurements(m, f"{path.rstrip('/')}/{folder}", mode="errorifexists", partitions=partitions)
     versions.finish_version(spark, path, number, folder)
     return versions.read_current(spark, path, schemas.MEASUREMENTS)
 
